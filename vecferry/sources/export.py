@@ -111,19 +111,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "target_rows": TARGET_ROWS,
 }
 
-# Catalog rows that agree on these columns describe the same item; the export
-# may repeat such rows, so readers keep one of each.
-CATALOG_IDENTITY = {
-    "catalog_dbs": ["db_name"],
-    "catalog_colls": ["coll_id"],
-    "catalog_fields": ["coll_id", "field_name"],
-    "catalog_parts": ["coll_id", "part_name"],
-    "catalog_aliases": ["coll_id", "alias"],
-    "catalog_indexes": ["coll_id", "index_name"],
-    "target_colls": ["db_name", "coll_name"],
-}
-
-
 class Export:
     """Lazy DataFrames over the tables of one export folder.
 
@@ -141,11 +128,7 @@ class Export:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        identity = CATALOG_IDENTITY.get(name)
-        if identity:
-            df = df.dropDuplicates(identity)
-        return df
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @cached_property
     def dbs(self) -> DataFrame:
