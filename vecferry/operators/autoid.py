@@ -24,25 +24,26 @@ from pyspark.sql import functions as F
 _POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, floors: DataFrame, out: str = "new_pk") -> DataFrame:
-    """Add ``out``: per ``coll_id`` the values ``floor + 1 .. floor + n``, each used once.
+def number_rows(rows: DataFrame, floors: DataFrame, out: str = "new_pk",
+                group: str = "coll_id") -> DataFrame:
+    """Add ``out``: per ``group`` value the numbers ``floor + 1 .. floor + n``, each used once.
 
-    ``floors`` holds ``coll_id, floor`` for every collection present in ``rows``.
+    ``floors`` holds ``<group>, floor`` for every group present in ``rows``.
     """
     mask = (1 << _POSITION_BITS) - 1
     ordered = (rows.withColumn("__scan", F.monotonically_increasing_id())
-               .sortWithinPartitions("coll_id", "__scan")
+               .sortWithinPartitions(group, "__scan")
                .withColumn("__id", F.monotonically_increasing_id())
                .withColumn("__block", F.shiftright("__id", _POSITION_BITS))
                .withColumn("__pos", F.col("__id").bitwiseAND(F.lit(mask))))
-    blocks = ordered.groupBy("coll_id", "__block").agg(
+    blocks = ordered.groupBy(group, "__block").agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy("coll_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(group).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (blocks.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-               .join(floors, "coll_id")
-               .select("coll_id", "__block", "__first",
+               .join(floors, group)
+               .select(group, "__block", "__first",
                        (F.col("floor") + F.col("__before")).alias("__base")))
-    numbered = ordered.join(offsets, ["coll_id", "__block"])
+    numbered = ordered.join(offsets, [group, "__block"])
     value = F.col("__base") + F.col("__pos") - F.col("__first") + 1
     return numbered.withColumn(out, value).drop("__scan", "__id", "__block", "__pos", "__first", "__base")
 
