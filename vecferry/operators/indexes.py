@@ -1,5 +1,435 @@
-"""Index jobs (placeholder until the index builders land)."""
+"""Index builds as Spark jobs: inverted lists, lookup tables, sparse postings.
+
+Index contents are never copied from the source; they are rebuilt from the
+rows.  Inverted-list (IVF) indexes need centroids: either fixed ones -- the
+current vectors of the ``nlist`` lowest keys -- or k-means centroids trained
+with Lloyd iterations.  Either way the centroids are at most ``nlist``
+vectors per index, so they are broadcast and every task assigns its rows
+locally; only per-list partial sums travel to the driver between k-means
+iterations.  Postings are written partitioned by list, lookup tables sorted
+by value, sparse postings clustered by dimension.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vecferry.functions.keys import key_fields, key_text
+from vecferry.functions.nearest import assigner, best_dense
+from vecferry.functions.vectors import all_finite, has_dim, is_zero, norm, scaled
+from vecferry.session import new_run_dir
+from vecferry.sources import Export
+
+IVF_TYPES = ["IVF_FLAT", "IVF_PQ"]
+SCALAR_TYPES = ["INVERTED", "STL_SORT", "Trie"]
+SCALAR_FIELDS = ["category", "price", "title", "tags"]
+# Buckets that spread one collection's keys over many tasks when picking its lowest keys.
+KEY_BUCKETS = 1024
+
+ASSIGNED = T.StructType([
+    T.StructField("index_key", T.StringType()), T.StructField("coll_id", T.LongType()),
+    T.StructField("pk", T.LongType()), T.StructField("pk_str", T.StringType()),
+    T.StructField("list_id", T.IntegerType())])
+# Keys cross into Python as text: pandas turns nullable 64-bit integers into floats.
+_ASSIGNED_TEXT = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "pk" else f
+                               for f in ASSIGNED.fields])
+
+
+def ivf_specs(ex: Export, types: list[str] = IVF_TYPES, field: str = "vec") -> DataFrame:
+    """``coll_id, index_name, index_key, metric, nlist, dim, key_field`` of the inverted-list indexes."""
+    dims = ex.fields.where(F.col("field_name") == field).select("coll_id", "dim")
+    return (ex.indexes.where(F.col("index_type").isin(types) & (F.col("field_name") == field))
+            .join(dims, "coll_id").join(key_fields(ex.fields), "coll_id")
+            .select("coll_id", "index_name",
+                    F.concat_ws("/", F.col("coll_id").cast("string"), "index_name").alias("index_key"),
+                    F.col("metric_type").alias("metric"),
+                    F.expr("try_cast(params['nlist'] as int)").alias("nlist"), "dim", "key_field"))
+
+
+def valid_dense(rows: DataFrame, specs: DataFrame) -> DataFrame:
+    """Rows joined to their index with a usable vector (right length, finite, non-zero for COSINE)."""
+    v = F.col("vec")
+    ok = has_dim(v, F.col("dim")) & all_finite(v) & ~((F.col("metric") == "COSINE") & is_zero(v))
+    return rows.join(specs, "coll_id").where(ok)
+
+
+def lowest_keys(df: DataFrame, k: str = "nlist") -> DataFrame:
+    """The ``k`` lowest keys per index with ``list_id`` = their rank from 0.
+
+    ``df`` holds one row per (index, key).  A first window ranks keys inside
+    hash buckets, so a collection of any size spreads over many tasks; the
+    second ranks only the surviving candidates.
+    """
+    num = F.when(F.col("key_field") == "pk", F.col("pk"))
+    txt = F.when(F.col("key_field") == "pk_str", F.col("pk_str"))
+    bucket = F.pmod(F.xxhash64("pk", "pk_str"), F.lit(KEY_BUCKETS))
+    w1 = Window.partitionBy("index_key", bucket).orderBy(num, txt)
+    w2 = Window.partitionBy("index_key").orderBy(num, txt)
+    cand = df.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= F.col(k))
+    return (cand.withColumn("list_id", (F.row_number().over(w2) - 1).cast("int"))
+            .where(F.col("list_id") < F.col(k)).drop("__r"))
+
+
+def current_valid(valid: DataFrame) -> DataFrame:
+    """Per index and key, the valid row with the latest ``updated_at``, then ``batch_ts``."""
+    keyed = valid.withColumn("__key", key_text()).where(F.col("__key").isNotNull())
+    return (keyed.groupBy("index_key", "__key")
+            .agg(F.max_by(F.struct("coll_id", "pk", "pk_str", "vec", "metric", "nlist", "key_field"),
+                          F.struct("updated_at", "batch_ts")).alias("r"))
+            .select("index_key", "r.*"))
+
+
+def collect_centroids(centroids: DataFrame, binary: bool = False) -> dict:
+    """``index_key -> (metric, matrix)`` on the driver: at most ``nlist`` vectors per index."""
+    table: dict = {}
+    for r in centroids.select("index_key", "metric", "list_id", "vec").orderBy("index_key", "list_id").collect():
+        table.setdefault(r.index_key, (r.metric, []))[1].append(r.vec)
+    if binary:
+        return {k: (m, np.stack([np.frombuffer(bytes(v), dtype=np.uint8) for v in vs]))
+                for k, (m, vs) in table.items()}
+    return {k: (m, np.asarray(vs, dtype=np.float32).astype(np.float64)) for k, (m, vs) in table.items()}
+
+
+def assign(spark: SparkSession, rows: DataFrame, table: dict, binary: bool = False) -> DataFrame:
+    """``index_key, coll_id, pk, pk_str, list_id`` for rows with ``index_key, vec``; centroids broadcast."""
+    shared = spark.sparkContext.broadcast(table)
+    return (rows.select("index_key", "coll_id", F.col("pk").cast("string").alias("pk"), "pk_str", "vec")
+            .mapInPandas(assigner(shared, binary), _ASSIGNED_TEXT)
+            .withColumn("pk", F.col("pk").cast("bigint")))
+
+
+def fixed_centroid_lists(spark: SparkSession, ex: Export, centroid_rows: DataFrame,
+                         assign_rows: DataFrame) -> DataFrame:
+    """Assign ``assign_rows`` to centroids taken from the lowest keys of ``centroid_rows``."""
+    centroids = lowest_keys(current_valid(centroid_rows))
+    table = collect_centroids(centroids)
+    return assign(spark, assign_rows, table)
+
+
+def assign_ivf_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid vector of each IVF index assigned to the nearest of fixed centroids (lowest keys)."""
+    ex = Export(spark, root)
+    valid = valid_dense(ex.rows, ivf_specs(ex))
+    return fixed_centroid_lists(spark, ex, valid, valid).select("coll_id", "pk", "pk_str", "list_id")
+
+
+def extend_vector_index(spark: SparkSession, root: str, since: str = "2025-05-01 00:00:00") -> DataFrame:
+    """Rows exported at or after ``since`` added to lists whose centroids predate it.
+
+    Centroids are chosen as in :func:`assign_ivf_lists` among rows exported
+    before ``since`` only, so existing lists are never retrained.
+    """
+    ex = Export(spark, root)
+    valid = valid_dense(ex.rows, ivf_specs(ex))
+    cut = F.lit(since).cast("timestamp_ntz")
+    before, after = valid.where(F.col("batch_ts") < cut), valid.where(F.col("batch_ts") >= cut)
+    out = fixed_centroid_lists(spark, ex, before, after)
+    return out.where(F.col("list_id") >= 0).select("coll_id", "pk", "pk_str", "list_id")
+
+
+def assign_binary_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid bit vector of each BIN_IVF_FLAT index assigned to the nearest fixed centroid."""
+    ex = Export(spark, root)
+    specs = ivf_specs(ex, ["BIN_IVF_FLAT"], "bvec")
+    valid = (ex.rows.join(specs, "coll_id")
+             .where(F.col("bvec").isNotNull() & (F.octet_length("bvec") * 8 == F.col("dim")))
+             .withColumn("vec", F.col("bvec")))
+    centroids = lowest_keys(current_valid(valid))
+    table = collect_centroids(centroids, binary=True)
+    return assign(spark, valid, table, binary=True).select("coll_id", "pk", "list_id")
+
+
+ASSIGN_IVF_LISTS_SQL = """
+with spec as (
+  select i.coll_id, i.metric_type as metric, try_cast(i.params['nlist'] as int) as nlist, f.dim, k.field_name as kf
+  from catalog_indexes i join catalog_fields f on f.coll_id = i.coll_id and f.field_name = 'vec'
+  join catalog_fields k on k.coll_id = i.coll_id and k.is_primary
+  where i.index_type in ('IVF_FLAT', 'IVF_PQ') and i.field_name = 'vec'),
+v as (
+  select e.*, s.metric, s.nlist, s.kf, case when s.kf = 'pk_str' then e.pk_str else e.pk::varchar end as k
+  from entity_rows e join spec s using (coll_id)
+  where len(e.vec) = s.dim and len(list_filter(e.vec, lambda x: not isfinite(x))) = 0
+    and not (s.metric = 'COSINE' and len(list_filter(e.vec, lambda x: x <> 0)) = 0)),
+cur as (
+  select * from (select *, row_number() over (partition by coll_id, k order by updated_at desc, batch_ts desc) as rn
+                 from v where k is not null) where rn = 1),
+c as (
+  select coll_id, vec as cvec, metric, row_number() over (
+           partition by coll_id order by case when kf = 'pk' then pk end, case when kf = 'pk_str' then pk_str end) - 1 as list_id, nlist
+  from cur qualify list_id < nlist),
+s as (
+  select v.coll_id, v.pk, v.pk_str, c.list_id,
+    round(case c.metric
+      when 'L2' then -list_sum(list_transform(list_zip(v.vec, c.cvec), lambda p: (p[1]::double - p[2]::double) * (p[1]::double - p[2]::double)))
+      when 'IP' then list_sum(list_transform(list_zip(v.vec, c.cvec), lambda p: p[1]::double * p[2]::double))
+      else list_sum(list_transform(list_zip(v.vec, c.cvec), lambda p: p[1]::double * p[2]::double))
+           / (sqrt(list_sum(list_transform(v.vec, lambda x: x::double * x::double)))
+              * sqrt(list_sum(list_transform(c.cvec, lambda x: x::double * x::double)))) end, 6) as score,
+    v.rowid_ as r
+  from (select *, row_number() over () as rowid_ from v) v join c using (coll_id))
+select coll_id, pk, pk_str, list_id::int as list_id from s
+qualify row_number() over (partition by r order by score desc, list_id) = 1
+"""
+
+
+# -- k-means ----------------------------------------------------------------
+
+def _partial_sums(table: dict):
+    """``mapInPandas`` function: per partition, assign rows and emit per-list counts and vector sums."""
+    def run(batches):
+        import pandas as pd
+
+        shared = table.value
+        acc: dict = {}
+        for pdf in batches:
+            for key, part in pdf.groupby("index_key", sort=False):
+                metric, c = shared[key]
+                x = np.stack(part["vec"].to_numpy()).astype(np.float64)
+                best = best_dense(x, c, metric)
+                sums = np.zeros_like(c)
+                np.add.at(sums, best, x)
+                counts = np.bincount(best, minlength=c.shape[0])
+                if key in acc:
+                    acc[key][0] += counts
+                    acc[key][1] += sums
+                else:
+                    acc[key] = [counts, sums]
+        rows = [(k, int(i), int(n), s[i].tolist()) for k, (ns, s) in acc.items()
+                for i, n in enumerate(ns) if n > 0]
+        yield pd.DataFrame(rows, columns=["index_key", "list_id", "n", "s"])
+    return run
+
+
+SUMS = T.StructType([T.StructField("index_key", T.StringType()), T.StructField("list_id", T.IntegerType()),
+                     T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType()))])
+
+
+def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter: int = 30) -> dict:
+    """Lloyd iterations until no centroid moves; empty lists are dropped and the rest renumbered.
+
+    ``points`` holds ``index_key, vec`` (already unit length for COSINE).  Each
+    iteration is one distributed pass emitting, per task and list, a count
+    and a vector sum; the driver only sees ``nlist`` sums per index.
+    """
+    table = init
+    pts = points.select("index_key", "vec")
+    for _ in range(max_iter):
+        shared = spark.sparkContext.broadcast(table)
+        partial = pts.mapInPandas(_partial_sums(shared), SUMS)
+        totals = (partial.groupBy("index_key", "list_id")
+                  .agg(F.sum("n").alias("n"),
+                       F.array_agg("s").alias("parts")).collect())
+        shared.unpersist()
+        fresh: dict = {}
+        for r in totals:
+            mean = np.sum(np.asarray(r.parts, dtype=np.float64), axis=0) / r.n
+            fresh.setdefault(r.index_key, {})[r.list_id] = mean
+        moved = False
+        new_table = {}
+        for key, (metric, old) in table.items():
+            lists = fresh.get(key, {})
+            ids = sorted(lists)
+            c = np.stack([lists[i] for i in ids]) if ids else old[:0]
+            # Centroids are stored as floats, like the vectors they summarise.
+            c = c.astype(np.float32).astype(np.float64)
+            if c.shape != old.shape or not np.array_equal(c, old):
+                moved = True
+            new_table[key] = (metric, c)
+        table = new_table
+        if not moved:
+            break
+    return table
+
+
+def kmeans_lists(spark: SparkSession, ex: Export, max_iter: int = 30) -> tuple[DataFrame, dict]:
+    """Train k-means per IVF index and assign every valid row; returns ``(postings, centroids)``."""
+    specs = ivf_specs(ex)
+    valid = valid_dense(ex.rows, specs)
+    unit = F.when(F.col("metric") == "COSINE", scaled(F.col("vec"), 1.0 / norm(F.col("vec")))).otherwise(F.col("vec"))
+    points = valid.withColumn("vec", unit)
+    distinct = (points.groupBy("index_key", "vec").agg(F.min(F.struct(
+        F.when(F.col("key_field") == "pk", F.col("pk")).alias("n"),
+        F.when(F.col("key_field") == "pk_str", F.col("pk_str")).alias("t"))).alias("first"),
+        F.first("metric").alias("metric"), F.first("nlist").alias("nlist"), F.first("key_field").alias("key_field"))
+        .select("index_key", "vec", "metric", "nlist", "key_field",
+                F.col("first.n").alias("pk"), F.col("first.t").alias("pk_str")))
+    init = collect_centroids(lowest_keys(distinct))
+    table = train_centroids(spark, points, init, max_iter)
+    postings = assign(spark, points, table)
+    return postings, table
+
+
+def rebuild_vector_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train k-means centroids per IVF index, write centroids and postings (partitioned by list), read back."""
+    ex = Export(spark, root)
+    out = out or new_run_dir(spark, "ivf")
+    postings, table = kmeans_lists(spark, ex)
+    rows = [(k, i, c.astype(np.float32).tolist()) for k, (_, m) in table.items() for i, c in enumerate(m)]
+    spark.createDataFrame(rows, "index_key string, list_id int, centroid array<float>") \
+        .write.mode("errorifexists").parquet(f"{out}/centroids")
+    postings.write.mode("errorifexists").partitionBy("index_key", "list_id").parquet(f"{out}/postings")
+    from vecferry.sources.warehouse import Warehouse
+
+    Warehouse(spark, out)
+    back = spark.read.schema(ASSIGNED).parquet(f"{out}/postings")
+    return back.select("coll_id", "pk", "pk_str", "list_id")
+
+
+def verify_vector_index(spark: SparkSession, root: str) -> DataFrame:
+    """Check a rebuilt IVF index: every valid row has one posting, in the list of its best centroid."""
+    ex = Export(spark, root)
+    out = new_run_dir(spark, "ivf")
+    rebuild_vector_index(spark, root, out)
+    specs = ivf_specs(ex)
+    cent = spark.read.parquet(f"{out}/centroids").collect()
+    table: dict = {}
+    metrics = {r.index_key: r.metric for r in specs.select("index_key", "metric").collect()}
+    for r in sorted(cent, key=lambda r: (r.index_key, r.list_id)):
+        table.setdefault(r.index_key, (metrics[r.index_key], []))[1].append(r.centroid)
+    table = {k: (m, np.asarray(v, dtype=np.float32).astype(np.float64)) for k, (m, v) in table.items()}
+    valid = valid_dense(ex.rows, specs)
+    unit = F.when(F.col("metric") == "COSINE", scaled(F.col("vec"), 1.0 / norm(F.col("vec")))).otherwise(F.col("vec"))
+    expected = assign(spark, valid.withColumn("vec", unit), table).groupBy(
+        "index_key", "coll_id", "pk", "pk_str", "list_id").agg(F.count(F.lit(1)).alias("want"))
+    from vecferry.sources.warehouse import Warehouse
+
+    Warehouse(spark, out)
+    got = (spark.read.schema(ASSIGNED).parquet(f"{out}/postings")
+           .groupBy("index_key", "coll_id", "pk", "pk_str", "list_id").agg(F.count(F.lit(1)).alias("have")))
+    keys = ["index_key", "coll_id", "pk", "pk_str", "list_id"]
+    cond = [expected[c].eqNullSafe(got[c]) for c in keys]
+    both = expected.join(got, cond[0] & cond[1] & cond[2] & cond[3] & cond[4], "full").select(
+        F.coalesce(expected.index_key, got.index_key).alias("index_key"),
+        F.coalesce(expected.list_id, got.list_id).alias("list_id"),
+        F.coalesce("want", F.lit(0)).alias("want"), F.coalesce("have", F.lit(0)).alias("have"))
+    per = both.groupBy("index_key").agg(
+        F.sum("want").alias("valid_rows"), F.sum("have").alias("indexed_rows"),
+        F.sum(F.greatest(F.col("want") - F.col("have"), F.lit(0))).alias("unplaced"),
+        F.sum(F.greatest(F.col("have") - F.col("want"), F.lit(0))).alias("misplaced"),
+        F.countDistinct(F.when(F.col("have") > 0, F.col("list_id"))).alias("lists"))
+    return specs.select("index_key", "coll_id", "index_name").join(per, "index_key", "left").select(
+        "coll_id", "index_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ["valid_rows", "indexed_rows", "unplaced", "misplaced", "lists"]])
+
+
+# -- scalar and sparse ------------------------------------------------------
+
+def scalar_entries(ex: Export) -> DataFrame:
+    """``coll_id, index_name, value_text, value_num, key`` per indexed value of each row."""
+    idx = ex.indexes.where(F.col("index_type").isin(SCALAR_TYPES) & F.col("field_name").isin(SCALAR_FIELDS))
+    rows = ex.rows.join(key_fields(ex.fields), "coll_id").withColumn("key", key_text())
+    parts = []
+    for field in SCALAR_FIELDS:
+        on = idx.where(F.col("field_name") == field).select("coll_id", "index_name")
+        r = rows.join(on, "coll_id")
+        if field == "tags":
+            r = r.select("coll_id", "index_name", "key",
+                         F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("value_text"),
+                         F.lit(None).cast("double").alias("value_num"))
+        elif field == "price":
+            r = r.select("coll_id", "index_name", "key", F.lit(None).cast("string").alias("value_text"),
+                         F.col("price").alias("value_num")).where(F.col("value_num").isNotNull())
+        else:
+            r = r.select("coll_id", "index_name", "key", F.col(field).alias("value_text"),
+                         F.lit(None).cast("double").alias("value_num")).where(F.col("value_text").isNotNull())
+        parts.append(r)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rebuild_scalar_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lookup tables for scalar indexes: each value with its rows and distinct keys, written sorted by value."""
+    ex = Export(spark, root)
+    out = out or new_run_dir(spark, "lookup")
+    entries = scalar_entries(ex)
+    order = ["coll_id", "index_name", "value_text", "value_num", "key"]
+    entries.repartitionByRange(*order[:4]).sortWithinPartitions(*order).write.mode("errorifexists").parquet(out)
+    back = spark.read.schema(entries.schema).parquet(out)
+    return (back.groupBy("coll_id", "index_name", "value_text", "value_num")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                 F.countDistinct("key").cast("bigint").alias("keys")))
+
+
+REBUILD_SCALAR_INDEX_SQL = """
+with i as (select coll_id, index_name, field_name from catalog_indexes
+           where index_type in ('INVERTED', 'STL_SORT', 'Trie') and field_name in ('category', 'price', 'title', 'tags')),
+r as (select e.*, case when k.field_name = 'pk_str' then e.pk_str else e.pk::varchar end as key
+      from entity_rows e join catalog_fields k on k.coll_id = e.coll_id and k.is_primary),
+v as (
+  select r.coll_id, i.index_name, r.category as value_text, null::double as value_num, key
+  from r join i on i.coll_id = r.coll_id and i.field_name = 'category' where r.category is not null
+  union all select r.coll_id, i.index_name, r.title, null, key
+  from r join i on i.coll_id = r.coll_id and i.field_name = 'title' where r.title is not null
+  union all select r.coll_id, i.index_name, null, r.price, key
+  from r join i on i.coll_id = r.coll_id and i.field_name = 'price' where r.price is not null
+  union all select coll_id, index_name, t, null, key from (
+    select r.coll_id, i.index_name, unnest(list_distinct(r.tags)) as t, key
+    from r join i on i.coll_id = r.coll_id and i.field_name = 'tags') where t is not null)
+select coll_id, index_name, value_text, value_num, count(*)::bigint as rows, count(distinct key)::bigint as keys
+from v group by all
+"""
+
+
+def sparse_postings(ex: Export) -> DataFrame:
+    """Kept entries of each sparse-vector index: the ``floor(r * entries)`` smallest weights are dropped."""
+    idx = (ex.indexes.where((F.col("index_type") == "SPARSE_INVERTED_INDEX") & (F.col("field_name") == "sparse"))
+           .select("coll_id", F.coalesce(F.expr("try_cast(params['drop_ratio_build'] as double)"),
+                                          F.lit(0.0)).alias("ratio")))
+    rows = (ex.rows.join(idx, "coll_id")
+            .where(F.col("sparse").isNotNull() & all_finite(F.map_values("sparse"))))
+    # Drop order: smaller weight first; among equal weights the higher dimension first.
+    ordered = F.array_sort(F.map_entries("sparse"), lambda a, b: F.when(
+        a["value"] < b["value"], -1).when(a["value"] > b["value"], 1).when(
+        a["key"] > b["key"], -1).when(a["key"] < b["key"], 1).otherwise(0))
+    n = F.size("sparse")
+    drop = F.floor(F.col("ratio") * n).cast("int")
+    kept = F.slice(ordered, drop + 1, F.greatest(n - drop, F.lit(0)))
+    return rows.select("coll_id", "pk", F.explode(kept).alias("e")).select(
+        "coll_id", F.col("e.key").alias("dim_index"), "pk", F.col("e.value").alias("weight"))
+
+
+def build_sparse_inverted_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Postings of each sparse-vector index written clustered by dimension, then read back."""
+    ex = Export(spark, root)
+    out = out or new_run_dir(spark, "sparse")
+    post = sparse_postings(ex)
+    post.repartitionByRange("coll_id", "dim_index").sortWithinPartitions("coll_id", "dim_index", "pk") \
+        .write.mode("errorifexists").parquet(out)
+    return spark.read.schema(post.schema).parquet(out).select("coll_id", "dim_index", "pk", "weight")
+
+
+BUILD_SPARSE_INVERTED_INDEX_SQL = """
+with i as (select coll_id, coalesce(try_cast(params['drop_ratio_build'] as double), 0) as ratio
+           from catalog_indexes where index_type = 'SPARSE_INVERTED_INDEX' and field_name = 'sparse'),
+r as (select e.coll_id, e.pk, e.sparse, i.ratio, row_number() over () as rid
+      from entity_rows e join i using (coll_id)
+      where e.sparse is not null and len(list_filter(map_values(e.sparse), lambda w: not isfinite(w))) = 0),
+x as (select coll_id, pk, rid, ratio, cardinality(sparse) as n, unnest(map_keys(sparse)) as dim_index,
+             unnest(map_values(sparse)) as weight from r),
+o as (select *, row_number() over (partition by rid order by weight, dim_index desc) as pos from x)
+select coll_id, dim_index, pk, weight from o where pos > floor(ratio * n)
+"""
+
+
+def normalize_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of cosine-metric collections with their vector length and unit-length vector."""
+    ex = Export(spark, root)
+    cosine = (ex.indexes.where((F.col("field_name") == "vec") & (F.col("metric_type") == "COSINE"))
+              .select("coll_id").distinct())
+    dims = ex.fields.where(F.col("field_name") == "vec").select("coll_id", "dim")
+    rows = ex.rows.join(cosine, "coll_id", "left_semi").join(dims, "coll_id", "left")
+    v = F.col("vec")
+    length = F.when(has_dim(v, F.col("dim")) & all_finite(v), norm(v))
+    return rows.select("coll_id", "pk", "pk_str", length.alias("norm"),
+                       F.when(length > 0, scaled(v, 1.0 / length)).alias("unit"))
 
 
 def build_indexes(spark, wh, targets):
+    """Build the declared indexes of warehouse collections (filled in with the warehouse index jobs)."""
     return None
