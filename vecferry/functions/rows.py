@@ -22,3 +22,23 @@ def comparable(name: str) -> Column:
     if name == "sparse":
         return sorted_entries(name).alias(name)
     return F.col(name)
+
+
+# Columns that can hold declared field values; ``dyn`` holds undeclared ones.
+CONTENT_COLUMNS = ["pk", "pk_str", "vec", "sparse", "bvec", "title", "category", "price", "tags", "meta"]
+
+
+def content(declared: str = "declared", auto_id: str = "auto_id") -> Column:
+    """A row's content: its declared fields, ``part_name`` and ``updated_at``, as one comparable struct.
+
+    Undeclared columns are masked to null and ``pk`` is left out of auto-ID
+    collections, whose keys the target generates.  Structs compare null-safe
+    with ``<=>`` and group exactly; NaN equals NaN.
+    """
+    parts = []
+    for name in CONTENT_COLUMNS:
+        keep = F.array_contains(F.col(declared), name)
+        if name == "pk":
+            keep = keep & ~F.coalesce(F.col(auto_id), F.lit(False))
+        parts.append(F.when(keep, comparable(name)).alias(name))
+    return F.struct(*parts, F.col("part_name"), F.col("updated_at"))
