@@ -430,6 +430,48 @@ def normalize_vectors(spark: SparkSession, root: str) -> DataFrame:
                        F.when(length > 0, scaled(v, 1.0 / length)).alias("unit"))
 
 
-def build_indexes(spark, wh, targets):
-    """Build the declared indexes of warehouse collections (filled in with the warehouse index jobs)."""
-    return None
+# Index types each build produces; any other declared type keeps its definition only.
+BUILT_TYPES = IVF_TYPES + SCALAR_TYPES + ["SPARSE_INVERTED_INDEX"]
+
+
+def warehouse_view(wh, targets: list[tuple[str, str]]):
+    """The warehouse's rows and catalog for ``targets``, shaped like an export (``coll_id`` keyed)."""
+    from types import SimpleNamespace
+
+    names = wh.spark.createDataFrame(targets, "db_name string, coll_name string")
+    cid = F.xxhash64("db_name", "coll_name").alias("coll_id")
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.join(names, ["db_name", "coll_name"], "left_semi").select(cid, "*")
+
+    rows = keyed(wh.rows()).withColumn("batch_ts", F.col("updated_at"))
+    return SimpleNamespace(spark=wh.spark, rows=rows, fields=keyed(wh.catalog("fields")),
+                           indexes=keyed(wh.catalog("indexes")), colls=keyed(wh.catalog("collections")))
+
+
+def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> None:
+    """Build every declared index of the target collections from the rows they hold now.
+
+    Inverted lists (fixed centroids from the lowest keys), lookup tables and
+    sparse postings are appended under ``<warehouse>/indexes``; each index's
+    catalog state becomes ``ready``, or ``definition_only`` for types that
+    keep only their definition.
+    """
+    if not targets:
+        return
+    view = warehouse_view(wh, targets)
+    base = f"{wh.root}/indexes"
+    valid = valid_dense(view.rows, ivf_specs(view))
+    lists = fixed_centroid_lists(spark, view, valid, valid)
+    lists.write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
+    entries = scalar_entries(view)
+    entries.repartitionByRange("coll_id", "index_name", "value_text", "value_num") \
+        .sortWithinPartitions("coll_id", "index_name", "value_text", "value_num", "key") \
+        .write.mode("append").parquet(f"{base}/lookup")
+    sparse_postings(view).repartitionByRange("coll_id", "dim_index") \
+        .sortWithinPartitions("coll_id", "dim_index", "pk").write.mode("append").parquet(f"{base}/sparse")
+    names = spark.createDataFrame(targets, "db_name string, coll_name string").withColumn("touched", F.lit(True))
+    idx = wh.catalog("indexes").join(names, ["db_name", "coll_name"], "left")
+    state = F.when(F.col("touched").isNull(), F.col("state")).when(
+        F.col("index_type").isin(BUILT_TYPES), "ready").otherwise("definition_only")
+    wh.replace_catalog("indexes", idx.withColumn("state", state).drop("touched"))
