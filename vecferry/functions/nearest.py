@@ -62,16 +62,17 @@ def assigner(centroids: dict, binary: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = centroids.value if hasattr(centroids, "value") else centroids
         for pdf in batches:
-            out = pd.Series(np.full(len(pdf), -1, dtype=np.int32), index=pdf.index)
-            for key, part in pdf.groupby("index_key", sort=False):
-                if key not in table:
+            out = np.full(len(pdf), -1, dtype=np.int32)
+            for key, idx in pdf.groupby("index_key", sort=False).indices.items():
+                if key not in table or len(table[key][1]) == 0:
                     continue
                 metric, c = table[key]
+                vecs = pdf["vec"].to_numpy()[idx]
                 if binary:
-                    x = np.stack([np.frombuffer(v, dtype=np.uint8) for v in part["vec"]])
-                    out.loc[part.index] = best_binary(x, c, metric)
+                    x = np.stack([np.frombuffer(v, dtype=np.uint8) for v in vecs])
+                    out[idx] = best_binary(x, c, metric)
                 else:
-                    x = np.stack(part["vec"].to_numpy()).astype(np.float64)
-                    out.loc[part.index] = best_dense(x, c, metric)
-            yield pdf.drop(columns=["vec"]).assign(list_id=out.astype(np.int32))
+                    x = np.stack(vecs).astype(np.float64)
+                    out[idx] = best_dense(x, c, metric)
+            yield pdf.drop(columns=["vec"]).assign(list_id=out)
     return run

@@ -12,7 +12,10 @@ by value, sparse postings clustered by dimension.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,8 @@ from vecferry.functions.vectors import all_finite, has_dim, is_zero, norm, scale
 from vecferry.session import new_run_dir
 from vecferry.sources import Export
 
+log = logging.getLogger(__name__)
+
 IVF_TYPES = ["IVF_FLAT", "IVF_PQ"]
 SCALAR_TYPES = ["INVERTED", "STL_SORT", "Trie"]
 SCALAR_FIELDS = ["category", "price", "title", "tags"]
@@ -208,39 +213,40 @@ SUMS = T.StructType([T.StructField("index_key", T.StringType()), T.StructField("
 
 
 def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter: int = 30) -> dict:
-    """Lloyd iterations until no centroid moves; empty lists are dropped and the rest renumbered.
+    """Lloyd iterations per index until its centroids stop moving; empty lists are dropped.
 
     ``points`` holds ``index_key, vec`` (already unit length for COSINE).  Each
-    iteration is one distributed pass emitting, per task and list, a count
-    and a vector sum; the driver only sees ``nlist`` sums per index.
+    iteration is one distributed pass over the indexes still moving, emitting
+    per task and list a count and a vector sum; the driver only sees
+    ``nlist`` sums per index.  Indexes that settle leave the loop.
     """
-    table = init
-    pts = points.select("index_key", "vec")
-    for _ in range(max_iter):
-        shared = spark.sparkContext.broadcast(table)
+    table = dict(init)
+    active = set(table)
+    for step in range(max_iter):
+        if not active:
+            break
+        shared = spark.sparkContext.broadcast({k: table[k] for k in active})
+        pts = points.where(F.col("index_key").isin(sorted(active))).select("index_key", "vec")
         partial = pts.mapInPandas(_partial_sums(shared), SUMS)
         totals = (partial.groupBy("index_key", "list_id")
-                  .agg(F.sum("n").alias("n"),
-                       F.array_agg("s").alias("parts")).collect())
+                  .agg(F.sum("n").alias("n"), F.array_agg("s").alias("parts")).collect())
         shared.unpersist()
         fresh: dict = {}
         for r in totals:
             mean = np.sum(np.asarray(r.parts, dtype=np.float64), axis=0) / r.n
             fresh.setdefault(r.index_key, {})[r.list_id] = mean
-        moved = False
-        new_table = {}
-        for key, (metric, old) in table.items():
+        for key in sorted(active):
+            metric, old = table[key]
             lists = fresh.get(key, {})
             ids = sorted(lists)
             c = np.stack([lists[i] for i in ids]) if ids else old[:0]
             # Centroids are stored as floats, like the vectors they summarise.
             c = c.astype(np.float32).astype(np.float64)
-            if c.shape != old.shape or not np.array_equal(c, old):
-                moved = True
-            new_table[key] = (metric, c)
-        table = new_table
-        if not moved:
-            break
+            if c.shape == old.shape and np.array_equal(c, old):
+                active.discard(key)
+            table[key] = (metric, c)
+    if active:
+        log.warning("k-means did not settle within %d iterations for %s", max_iter, sorted(active))
     return table
 
 
@@ -249,7 +255,10 @@ def kmeans_lists(spark: SparkSession, ex: Export, max_iter: int = 30) -> tuple[D
     specs = ivf_specs(ex)
     valid = valid_dense(ex.rows, specs)
     unit = F.when(F.col("metric") == "COSINE", scaled(F.col("vec"), 1.0 / norm(F.col("vec")))).otherwise(F.col("vec"))
-    points = valid.withColumn("vec", unit)
+    # Iterations rescan the points; keep them materialised (spilling to disk if needed).
+    points = valid.withColumn("vec", unit).select(
+        "index_key", "coll_id", "pk", "pk_str", "vec", "metric", "nlist", "key_field").persist(
+        StorageLevel.MEMORY_AND_DISK)
     distinct = (points.groupBy("index_key", "vec").agg(F.min(F.struct(
         F.when(F.col("key_field") == "pk", F.col("pk")).alias("n"),
         F.when(F.col("key_field") == "pk_str", F.col("pk_str")).alias("t"))).alias("first"),
