@@ -41,3 +41,7 @@ def test_resume_twice_copies_nothing(spark, small):
     for name, r in first.items():
         assert r.rows_after == r.rows_before + r.rows_copied
         assert second[name].rows_after == r.rows_after
+
+
+def test_rollback_keeps_only_older_collections(spark, small):
+    assert_matches(t.rollback_partial_migration(spark, small), small, t.ROLLBACK_PARTIAL_MIGRATION_SQL)

@@ -87,6 +87,13 @@ def current_valid(valid: DataFrame) -> DataFrame:
             .select("index_key", "r.*"))
 
 
+def _scores_for_probe(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
+    """Scores of rows against centroids where larger is better (negated squared distance for L2)."""
+    from vecferry.functions.nearest import _scores
+
+    return _scores(x, c, metric)
+
+
 def collect_centroids(centroids: DataFrame, binary: bool = False) -> dict:
     """``index_key -> (metric, matrix)`` on the driver: at most ``nlist`` vectors per index."""
     table: dict = {}

@@ -256,3 +256,52 @@ def resume(spark: SparkSession, ex: Export, wh: Warehouse, collections: str = "*
     plan.unpersist()
     return spark.createDataFrame(
         data, "collection string, rows_source bigint, rows_before bigint, rows_copied bigint, rows_after bigint")
+
+
+def rollback(spark: SparkSession, wh: Warehouse, run_started: str, out: str) -> DataFrame:
+    """Copy of ``wh`` without what a run started at ``run_started`` created, written to ``out``.
+
+    Collections created at or after the run's start are dropped with their
+    rows; collections that existed before keep every row and setting.  The
+    old warehouse is left untouched, so the rollback itself can be undone.
+    """
+    colls = wh.catalog("collections")
+    start = F.lit(run_started).cast("timestamp_ntz")
+    kept = colls.where(F.col("created_at") < start)
+    rolled = Warehouse(spark, out)
+    rolled.write_catalog("collections", kept, mode="overwrite")
+    rolled.write_catalog("databases", wh.catalog("databases"), mode="overwrite")
+    for name in ("fields", "partitions", "aliases", "indexes"):
+        rolled.write_catalog(name, wh.catalog(name).join(kept.select("db_name", "coll_name"),
+                                                         ["db_name", "coll_name"], "left_semi"), mode="overwrite")
+    rolled.append_rows(wh.rows().join(kept.select("db_name", "coll_name"), ["db_name", "coll_name"], "left_semi"))
+    before = wh.counts().withColumnRenamed("rows", "rows_before")
+    after = rolled.counts().withColumnRenamed("rows", "rows_after")
+    return (colls.select("db_name", "coll_name", "created_at")
+            .join(before, ["db_name", "coll_name"], "left").join(after, ["db_name", "coll_name"], "left")
+            .select(qualified().alias("collection"),
+                    F.when(F.col("created_at") < start, "kept").otherwise("dropped").alias("action"),
+                    F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
+                    F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")))
+
+
+def rollback_partial_migration(spark: SparkSession, root: str,
+                               run_started: str = "2025-04-30 00:00:00") -> DataFrame:
+    """Undo the stopped copy run that left the exported target half done.
+
+    The run that started at ``run_started`` created the target collections
+    dated from then on; they are dropped with their rows, and the collections
+    that existed before the run are kept whole.
+    """
+    ex, wh = _fresh_target(spark, root)
+    return rollback(spark, wh, run_started, new_run_dir(spark, "rolled-back"))
+
+
+ROLLBACK_PARTIAL_MIGRATION_SQL = """
+select t.db_name || '.' || t.coll_name as collection,
+  case when t.created_at < timestamp '2025-04-30' then 'kept' else 'dropped' end as action,
+  count(r.db_name)::bigint as rows_before,
+  case when t.created_at < timestamp '2025-04-30' then count(r.db_name) else 0 end::bigint as rows_after
+from target_colls t left join target_rows r using (db_name, coll_name)
+group by t.db_name, t.coll_name, t.created_at
+"""
