@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from vecferry.functions.keys import key_fields, key_text
 from vecferry.functions.nearest import assigner, best_dense
 from vecferry.functions.vectors import all_finite, has_dim, is_zero, norm, scaled
-from vecferry.session import new_run_dir
+from vecferry.session import new_run_dir, run_together, spread
 from vecferry.sources import Export
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def collect_centroids(centroids: DataFrame, binary: bool = False) -> dict:
 def assign(spark: SparkSession, rows: DataFrame, table: dict, binary: bool = False) -> DataFrame:
     """``index_key, coll_id, pk, pk_str, list_id`` for rows with ``index_key, vec``; centroids broadcast."""
     shared = spark.sparkContext.broadcast(table)
-    return (rows.select("index_key", "coll_id", F.col("pk").cast("string").alias("pk"), "pk_str", "vec")
+    return (spread(rows.select("index_key", "coll_id", F.col("pk").cast("string").alias("pk"), "pk_str", "vec"))
             .mapInPandas(assigner(shared, binary), _ASSIGNED_TEXT)
             .withColumn("pk", F.col("pk").cast("bigint")))
 
@@ -263,8 +263,8 @@ def kmeans_lists(spark: SparkSession, ex: Export, max_iter: int = 30) -> tuple[D
     valid = valid_dense(ex.rows, specs)
     unit = F.when(F.col("metric") == "COSINE", scaled(F.col("vec"), 1.0 / norm(F.col("vec")))).otherwise(F.col("vec"))
     # Iterations rescan the points; keep them materialised (spilling to disk if needed).
-    points = valid.withColumn("vec", unit).select(
-        "index_key", "coll_id", "pk", "pk_str", "vec", "metric", "nlist", "key_field").persist(
+    points = spread(valid.withColumn("vec", unit).select(
+        "index_key", "coll_id", "pk", "pk_str", "vec", "metric", "nlist", "key_field")).persist(
         StorageLevel.MEMORY_AND_DISK)
     distinct = (points.groupBy("index_key", "vec").agg(F.min(F.struct(
         F.when(F.col("key_field") == "pk", F.col("pk")).alias("n"),
@@ -476,16 +476,26 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
     if not targets:
         return
     view = warehouse_view(wh, targets)
+    # The three builds read the same rows; keep them materialised (spilling if large) meanwhile.
+    view.rows = view.rows.persist(StorageLevel.MEMORY_AND_DISK)
     base = f"{wh.root}/indexes"
-    valid = valid_dense(view.rows, ivf_specs(view))
-    lists = fixed_centroid_lists(spark, view, valid, valid)
-    lists.write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
-    entries = scalar_entries(view)
-    entries.repartitionByRange("coll_id", "index_name", "value_text", "value_num") \
-        .sortWithinPartitions("coll_id", "index_name", "value_text", "value_num", "key") \
-        .write.mode("append").parquet(f"{base}/lookup")
-    sparse_postings(view).repartitionByRange("coll_id", "dim_index") \
-        .sortWithinPartitions("coll_id", "dim_index", "pk").write.mode("append").parquet(f"{base}/sparse")
+
+    def inverted_lists() -> None:
+        valid = valid_dense(view.rows, ivf_specs(view))
+        lists = fixed_centroid_lists(spark, view, valid, valid)
+        lists.write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
+
+    def lookup_tables() -> None:
+        scalar_entries(view).repartitionByRange("coll_id", "index_name", "value_text", "value_num") \
+            .sortWithinPartitions("coll_id", "index_name", "value_text", "value_num", "key") \
+            .write.mode("append").parquet(f"{base}/lookup")
+
+    def sparse_lists() -> None:
+        sparse_postings(view).repartitionByRange("coll_id", "dim_index") \
+            .sortWithinPartitions("coll_id", "dim_index", "pk").write.mode("append").parquet(f"{base}/sparse")
+
+    run_together(inverted_lists, lookup_tables, sparse_lists)
+    view.rows.unpersist()
     names = spark.createDataFrame(targets, "db_name string, coll_name string").withColumn("touched", F.lit(True))
     idx = wh.catalog("indexes").join(names, ["db_name", "coll_name"], "left")
     state = F.when(F.col("touched").isNull(), F.col("state")).when(

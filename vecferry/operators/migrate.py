@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vecferry.functions.keys import collection_specs, key_text, qualified
 from vecferry.operators.autoid import number_rows
 from vecferry.plans.checks import planned_targets
-from vecferry.session import new_run_dir
+from vecferry.session import new_run_dir, run_together
 from vecferry.sources import Export
 from vecferry.sources.warehouse import ROW_VALUE_COLUMNS, Warehouse
 
@@ -45,16 +45,16 @@ def import_target_state(ex: Export, wh: Warehouse) -> Warehouse:
     tc = ex.target_colls
     src = ex.colls.select("db_name", "coll_name", "num_shards", "coll_id")
     colls = tc.join(src.drop("coll_id"), ["db_name", "coll_name"], "left")
-    wh.write_catalog("collections", colls, mode="overwrite")
     dbs = (tc.select("db_name").union(ex.spark.range(1).select(F.lit("default")))
            .distinct().withColumn("properties", F.create_map().cast("map<string,string>")))
-    wh.write_catalog("databases", dbs, mode="overwrite")
     keys = collection_specs(ex.colls, ex.fields).select("db_name", "coll_name", "key_field")
     rows = (ex.target_rows.join(F.broadcast(src.drop("coll_id")), ["db_name", "coll_name"], "left")
             .join(F.broadcast(keys), ["db_name", "coll_name"], "left")
             .withColumn("shard", shard_of(key_text(F.coalesce("key_field", F.lit("pk"))),
                                           F.col("num_shards"))))
-    wh.append_rows(rows)
+    run_together(lambda: wh.write_catalog("collections", colls, mode="overwrite"),
+                 lambda: wh.write_catalog("databases", dbs, mode="overwrite"),
+                 lambda: wh.append_rows(rows))
     return wh
 
 
@@ -112,12 +112,14 @@ def create_definitions(ex: Export, wh: Warehouse, plan: DataFrame, target_db: st
              .withColumn("fields", F.transform("fl", lambda f: F.struct(
                  f["field_name"].alias("field_name"), f["data_type"].alias("data_type"),
                  f["dim"].alias("dim"), f["max_length"].alias("max_length")))))
-    wh.write_catalog("collections", colls)
-    wh.write_catalog("fields", ex.fields.join(named, "coll_id"))
     parts = ex.parts.join(named, "coll_id")
-    wh.write_catalog("partitions", parts)
-    wh.write_catalog("aliases", ex.aliases.join(named, "coll_id"))
-    wh.write_catalog("indexes", ex.indexes.join(named, "coll_id").withColumn("state", F.lit(index_state)))
+    run_together(
+        lambda: wh.write_catalog("collections", colls),
+        lambda: wh.write_catalog("fields", ex.fields.join(named, "coll_id")),
+        lambda: wh.write_catalog("partitions", parts),
+        lambda: wh.write_catalog("aliases", ex.aliases.join(named, "coll_id")),
+        lambda: wh.write_catalog("indexes", ex.indexes.join(named, "coll_id")
+                                 .withColumn("state", F.lit(index_state))))
     wh.make_dirs([wh.partition_path(r.db_name, r.coll_name, r.part_name)
                   for r in parts.select("db_name", "coll_name", "part_name").collect()])
 
