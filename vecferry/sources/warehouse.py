@@ -148,6 +148,17 @@ class Warehouse:
             writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
         writer.parquet(self.rows_path)
 
+    def resolve(self, db: str, name: str) -> str:
+        """The collection a name denotes in database ``db``: itself, or the collection an alias points to."""
+        found = (self.catalog("aliases").where((F.col("db_name") == db) & (F.col("alias") == name))
+                 .select("coll_name").collect())
+        return found[0].coll_name if found else name
+
+    def collection(self, db: str, name: str) -> DataFrame:
+        """Rows of one collection, addressed by its name or one of its aliases; prunes to its folders."""
+        coll = self.resolve(db, name)
+        return self.rows().where((F.col("db_name") == db) & (F.col("coll_name") == coll))
+
     def counts(self) -> DataFrame:
         """``db_name, coll_name, rows`` for every collection holding rows."""
         return self.rows().groupBy("db_name", "coll_name").agg(F.count(F.lit(1)).alias("rows"))
