@@ -24,3 +24,40 @@ def test_quarantine_splits_like_batch_validation(spark, small):
     assert sum(v + q for v, q in got.values()) == sum(r[1] for r in total)
     assert sum(q for _, q in got.values()) > 0
     assert bad.count() >= sum(q for _, q in got.values())
+
+
+def _split_export(src, dest, parts, upto=None):
+    """Copy the export with entity rows cut into ``parts`` files by export time, oldest first."""
+    import os
+    import duckdb
+    con = duckdb.connect()
+    os.makedirs(dest, exist_ok=True)
+    for t in ["catalog_dbs", "catalog_colls", "catalog_fields", "catalog_parts", "catalog_aliases",
+              "catalog_indexes", "target_colls", "target_rows"]:
+        if not os.path.exists(f"{dest}/{t}.parquet"):
+            con.execute(f"copy (select * from '{src}/{t}.parquet') to '{dest}/{t}.parquet' (format parquet)")
+    cuts = con.execute(f"select quantile_disc(batch_ts, [{', '.join(str(i / parts) for i in range(1, parts))}]) "
+                       f"from '{src}/entity_rows.parquet'").fetchone()[0]
+    bounds = ["timestamp '1900-01-01'"] + [f"timestamp '{c}'" for c in cuts] + ["timestamp '2999-01-01'"]
+    for i in range(parts if upto is None else upto):
+        path = f"{dest}/entity_rows-{i:03d}.parquet"
+        if os.path.exists(path):
+            continue
+        con.execute(f"copy (select * from '{src}/entity_rows.parquet' where batch_ts >= {bounds[i]} "
+                    f"and batch_ts < {bounds[i + 1]} order by batch_ts) to '{path}' (format parquet)")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (s.stream_late_row_drop, s.STREAM_LATE_ROW_DROP_SQL),
+    (s.stream_window_counts, s.STREAM_WINDOW_COUNTS_SQL),
+    (s.stream_copy_collections, s.STREAM_COPY_COLLECTIONS_SQL),
+    (s.stream_upsert_latest, s.STREAM_UPSERT_LATEST_SQL),
+], ids=["late_drop", "windows", "copy", "upsert"])
+def test_stream_survives_restart_across_micro_batches(spark, small, tmp_path, job, sql):
+    export = str(tmp_path / "export")
+    out = str(tmp_path / "out")
+    _split_export(small, export, 4, upto=2)
+    job(spark, export, out=out, files_per_batch=1).collect()
+    _split_export(small, export, 4)
+    assert_matches(job(spark, export, out=out, files_per_batch=1), small, sql)

@@ -23,10 +23,6 @@ from vecferry.sources import Export
 from vecferry.sources.export import ENTITY_ROWS
 from vecferry.streaming.source import BatchLog, export_stream, run_until_caught_up
 
-# Batch id under which end-of-input results are written, after every real micro-batch.
-END_OF_INPUT = 10 ** 11
-
-
 def _delay_micros(spark: SparkSession, delay: str) -> int:
     return spark.sql(f"select timestampdiff(MICROSECOND, TIMESTAMP_NTZ'2000-01-01 00:00:00', "
                      f"TIMESTAMP_NTZ'2000-01-01 00:00:00' + INTERVAL {delay})").first()[0]
@@ -213,14 +209,17 @@ def stream_window_counts(spark: SparkSession, root: str, delay: str = "1 day", o
     delay_us = _delay_micros(spark, delay)
     keys = key_fields(ex.fields).cache()
 
-    def emit(batch_id: int, watermark) -> None:
+    def pending(watermark) -> DataFrame:
+        """Windows not emitted yet (those ending by ``watermark``, or all when it is None)."""
         done = emitted.read(WINDOWS).select("coll_id", "window_start")
-        pending = partial.read(WINDOW_KEYS).join(done, ["coll_id", "window_start"], "left_anti")
+        rows = partial.read(WINDOW_KEYS).join(done, ["coll_id", "window_start"], "left_anti")
         if watermark is not None:
-            closes = F.expr("window_start + INTERVAL 1 HOUR") <= F.lit(watermark)
-            pending = pending.where(closes)
-        emitted.write(batch_id, pending.groupBy("coll_id", "window_start").agg(
-            F.sum("n").alias("rows"), F.countDistinct("key").alias("keys")))
+            rows = rows.where(F.expr("window_start + INTERVAL 1 HOUR") <= F.lit(watermark))
+        return rows.groupBy("coll_id", "window_start").agg(
+            F.sum("n").alias("rows"), F.countDistinct("key").alias("keys"))
+
+    def emit(batch_id: int, watermark) -> None:
+        emitted.write(batch_id, pending(watermark))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flagged, mine = flag_late(batch, steps, delay_us)
@@ -236,10 +235,11 @@ def stream_window_counts(spark: SparkSession, root: str, delay: str = "1 day", o
             emit(batch_id, mark)
 
     run_until_caught_up(export_stream(spark, root, files_per_batch), f"{out}/checkpoint", handle)
-    emit(END_OF_INPUT, None)
     keys.unpersist()
-    return emitted.read(WINDOWS).select("coll_id", "window_start", F.col("rows").cast("bigint"),
-                                        F.col("keys").cast("bigint"))
+    # Windows still open are reported as they stand once the input is exhausted, but not
+    # emitted: more input may still reach them, and each window is emitted only once.
+    final = emitted.read(WINDOWS).unionByName(pending(None))
+    return final.select("coll_id", "window_start", F.col("rows").cast("bigint"), F.col("keys").cast("bigint"))
 
 
 STREAM_WINDOW_COUNTS_SQL = """

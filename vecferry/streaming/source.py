@@ -61,6 +61,10 @@ class BatchLog:
     def _folder(self, batch_id: int, attempt: str) -> str:
         return f"{self.path}/data/batch={batch_id:012d}-{attempt}"
 
+    def last_batch(self) -> int:
+        """Highest committed micro-batch id, or -1 when nothing is committed."""
+        return max(self._markers(), default=-1)
+
     def committed(self, batch_id: int) -> bool:
         return batch_id in self._markers()
 
