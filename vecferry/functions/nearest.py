@@ -18,8 +18,15 @@ import pandas as pd
 CHUNK = 256
 
 
-def _scores(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
-    """Score of every row of ``x`` against every centroid ``c``; larger is better."""
+def _scores(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) -> np.ndarray:
+    """Score of every row of ``x`` against every centroid ``c``; larger is better.
+
+    ``exact`` sums squared differences term by term, as the stated tie rules
+    need; otherwise L2 uses the matrix-product expansion, which is much
+    faster and good enough while training centroids.
+    """
+    if metric == "L2" and not exact:
+        return -((x * x).sum(axis=1)[:, None] - 2 * (x @ c.T) + (c * c).sum(axis=1)[None, :])
     if metric == "L2":
         out = np.empty((x.shape[0], c.shape[0]))
         for i in range(0, x.shape[0], CHUNK):
@@ -32,9 +39,9 @@ def _scores(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
     return prod
 
 
-def best_dense(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
+def best_dense(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) -> np.ndarray:
     """Index of the best centroid per row (L2 least distance, IP/COSINE largest product)."""
-    s = np.round(_scores(x, c, metric), 6)
+    s = np.round(_scores(x, c, metric, exact), 6)
     return np.argmax(s, axis=1)
 
 

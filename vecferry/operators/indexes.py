@@ -200,7 +200,7 @@ def _partial_sums(table: dict):
             for key, part in pdf.groupby("index_key", sort=False):
                 metric, c = shared[key]
                 x = np.stack(part["vec"].to_numpy()).astype(np.float64)
-                best = best_dense(x, c, metric)
+                best = best_dense(x, c, metric, exact=False)
                 sums = np.zeros_like(c)
                 np.add.at(sums, best, x)
                 counts = np.bincount(best, minlength=c.shape[0])
@@ -235,13 +235,17 @@ def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter
         shared = spark.sparkContext.broadcast({k: table[k] for k in active})
         pts = points.where(F.col("index_key").isin(sorted(active))).select("index_key", "vec")
         partial = pts.mapInPandas(_partial_sums(shared), SUMS)
+        # Per-task partial sums are added element-wise in Spark; one vector per list reaches the driver.
+        zero = F.transform(F.first("s"), lambda x: F.lit(0.0))
+        summed = F.aggregate(F.collect_list("s"), zero,
+                             lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
         totals = (partial.groupBy("index_key", "list_id")
-                  .agg(F.sum("n").alias("n"), F.array_agg("s").alias("parts")).collect())
+                  .agg(F.sum("n").alias("n"), summed.alias("s")).collect())
         shared.unpersist()
+        log.info("k-means step %d: %d indexes still moving", step + 1, len(active))
         fresh: dict = {}
         for r in totals:
-            mean = np.sum(np.asarray(r.parts, dtype=np.float64), axis=0) / r.n
-            fresh.setdefault(r.index_key, {})[r.list_id] = mean
+            fresh.setdefault(r.index_key, {})[r.list_id] = np.asarray(r.s, dtype=np.float64) / r.n
         for key in sorted(active):
             metric, old = table[key]
             lists = fresh.get(key, {})
@@ -249,7 +253,8 @@ def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter
             c = np.stack([lists[i] for i in ids]) if ids else old[:0]
             # Centroids are stored as floats, like the vectors they summarise.
             c = c.astype(np.float32).astype(np.float64)
-            if c.shape == old.shape and np.array_equal(c, old):
+            # Settled when no centroid moves by more than float rounding.
+            if c.shape == old.shape and np.allclose(c, old, rtol=1e-6, atol=1e-9):
                 active.discard(key)
             table[key] = (metric, c)
     if active:
