@@ -64,3 +64,12 @@ def test_kmeans_laws(spark, small):
     for key, (metric, c) in table.items():
         ids = {r.list_id for r in rows if r.index_key == key}
         assert ids == set(range(len(c)))
+
+
+def test_extend_places_only_new_rows_and_marks_stale_indexes(spark, small, tmp_path):
+    out = str(tmp_path / "ext")
+    got = ix.extend_vector_index(spark, small, "2025-05-01 00:00:00", out).collect()
+    _, later = duck_rows(small, "select count(*) from entity_rows where batch_ts >= timestamp '2025-05-01'")
+    assert len(got) <= later[0][0]
+    states = {r.state for r in spark.read.parquet(f"{out}/index_state").collect()}
+    assert states <= {"stale", "extended"}

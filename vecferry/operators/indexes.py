@@ -128,18 +128,32 @@ def assign_ivf_lists(spark: SparkSession, root: str) -> DataFrame:
     return fixed_centroid_lists(spark, ex, valid, valid).select("coll_id", "pk", "pk_str", "list_id")
 
 
-def extend_vector_index(spark: SparkSession, root: str, since: str = "2025-05-01 00:00:00") -> DataFrame:
+def extend_vector_index(spark: SparkSession, root: str, since: str = "2025-05-01 00:00:00",
+                        out: str | None = None) -> DataFrame:
     """Rows exported at or after ``since`` added to lists whose centroids predate it.
 
     Centroids are chosen as in :func:`assign_ivf_lists` among rows exported
-    before ``since`` only, so existing lists are never retrained.
+    before ``since`` only, so existing lists are never retrained.  The new
+    postings are appended below ``out``; an index whose new rows cannot be
+    placed (no centroid existed before ``since``) is recorded as ``stale``.
     """
     ex = Export(spark, root)
-    valid = valid_dense(ex.rows, ivf_specs(ex))
+    out = out or new_run_dir(spark, "ivf-extend")
+    specs = ivf_specs(ex)
+    valid = valid_dense(ex.rows, specs)
     cut = F.lit(since).cast("timestamp_ntz")
     before, after = valid.where(F.col("batch_ts") < cut), valid.where(F.col("batch_ts") >= cut)
-    out = fixed_centroid_lists(spark, ex, before, after)
-    return out.where(F.col("list_id") >= 0).select("coll_id", "pk", "pk_str", "list_id")
+    placed = fixed_centroid_lists(spark, ex, before, after).persist(StorageLevel.MEMORY_AND_DISK)
+    placed.where(F.col("list_id") >= 0).write.mode("append").partitionBy("index_key", "list_id") \
+        .parquet(f"{out}/postings")
+    state = (specs.select("index_key", "coll_id", "index_name")
+             .join(placed.groupBy("index_key").agg(F.count_if(F.col("list_id") < 0).alias("unplaced")),
+                   "index_key", "left")
+             .select("coll_id", "index_name", F.when(F.coalesce("unplaced", F.lit(0)) > 0, "stale")
+                     .otherwise("extended").alias("state")))
+    state.coalesce(1).write.mode("append").parquet(f"{out}/index_state")
+    result = placed.where(F.col("list_id") >= 0).select("coll_id", "pk", "pk_str", "list_id")
+    return result
 
 
 def assign_binary_lists(spark: SparkSession, root: str) -> DataFrame:
