@@ -17,4 +17,12 @@ Subpackages:
 * ``streaming`` -- Structured Streaming jobs over the export.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship this package's Python code to executors inside the tasks that use it, so
+# Arrow-batched functions run on workers where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "plans", "operators", "streaming"]
