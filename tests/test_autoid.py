@@ -34,3 +34,15 @@ def test_numbering_does_not_depend_on_partitioning(spark):
         assert by[0] == (101, 100 + 1667, 1667, 1667)
         assert by[1] == (1, 1667, 1667, 1667)
         assert by[2] == (-4, -5 + 1666, 1666, 1666)
+
+
+def test_no_row_is_lost_when_the_input_was_shuffled(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 60000).select((F.col("id") % 3).alias("coll_id"), F.col("id").alias("v"),
+                                 F.create_map(F.col("id"), F.lit(1.0)).alias("sparse")).write.parquet(path)
+    shuffled = spark.read.parquet(path).groupBy("coll_id", "v").agg(F.first("sparse").alias("sparse"))
+    floors = spark.createDataFrame([(0, 0), (1, 0), (2, 0)], "coll_id long, floor long")
+    got = autoid.number_rows(shuffled, floors)
+    assert got.count() == 60000
+    assert got.select("coll_id", "new_pk").distinct().count() == 60000
+    assert got.agg(F.max("new_pk")).first()[0] == 20000

@@ -1,7 +1,9 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, duck_rows
 from vecferry.operators import indexes as ix
@@ -57,13 +59,26 @@ def test_binary_lists_match_brute_force(spark, small):
 
 
 def test_kmeans_laws(spark, small):
+    """Every row is in its best list, every centroid is the mean of its rows, and no list is empty."""
+    from vecferry.functions.vectors import norm
     from vecferry.sources import Export
-    postings, table = ix.kmeans_lists(spark, Export(spark, small))
-    rows = postings.collect()
-    assert rows
-    for key, (metric, c) in table.items():
-        ids = {r.list_id for r in rows if r.index_key == key}
-        assert ids == set(range(len(c)))
+    ex = Export(spark, small)
+    postings, table = ix.kmeans_lists(spark, ex)
+    placed = Counter((r.index_key, r.pk, r.pk_str, r.list_id) for r in postings.collect())
+    rows = ix.valid_dense(ex.rows, ix.ivf_specs(ex)).select(
+        "index_key", "pk", "pk_str", "vec", "metric", norm(F.col("vec")).alias("norm")).collect()
+    assert rows and set(table) == {r.index_key for r in rows}
+    best = Counter()
+    for key, (_, c) in table.items():
+        own = [r for r in rows if r.index_key == key]
+        x = np.array([np.array(r.vec) / (r.norm if r.metric == "COSINE" else 1) for r in own])
+        score = -((x[:, None] - c[None]) ** 2).sum(axis=2) if own[0].metric == "L2" else x @ c.T
+        at = np.round(score, 6).argmax(axis=1)
+        best.update((key, r.pk, r.pk_str, int(i)) for r, i in zip(own, at))
+        assert set(at) == set(range(len(c)))
+        for i in range(len(c)):
+            assert np.allclose(c[i], x[at == i].mean(axis=0), atol=1e-5)
+    assert placed == best
 
 
 def test_extend_places_only_new_rows_and_marks_stale_indexes(spark, small, tmp_path):

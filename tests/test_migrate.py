@@ -1,6 +1,6 @@
 import pytest
 
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, duck_rows
 from vecferry.operators import migrate as m
 from vecferry.session import new_run_dir
 from vecferry.sources import Export
@@ -50,3 +50,16 @@ def test_copy_keeps_values_partitions_and_empty_partitions(spark, mid):
     files = spark.read.parquet(wh.rows_path).inputFiles()
     for f in files[:20]:
         assert spark.read.parquet(f).count() <= 7
+
+
+def test_auto_id_rows_arrive_without_broadcast_joins(spark, small, tmp_path):
+    auto = Export(spark, small).colls.where("auto_id").select("db_name", "coll_name").collect()
+    names = ",".join(f"{r.db_name}.{r.coll_name}" for r in auto)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = m.migrate(spark, small, Warehouse(spark, str(tmp_path / "wh")), names, skip_index=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    _, want = duck_rows(small, "select c.db_name || '.' || c.coll_name, count(e.coll_id) from catalog_colls c "
+                               "left join entity_rows e using (coll_id) where c.auto_id group by all")
+    assert {r.collection: (r.rows_read, r.rows_written) for r in report} == {k: (n, n) for k, n in want}

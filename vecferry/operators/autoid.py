@@ -5,23 +5,29 @@ A collection with ``auto_id`` gets new keys from the target: ``m + 1`` to
 key.  A single ``row_number`` over the whole collection would run in one
 task, so instead:
 
-1. within each input partition, rows are ordered by collection and scan
-   position (a local sort, no shuffle) and take their position in that order;
-2. a narrow aggregate counts each (partition, collection) block and records
-   where it starts;
-3. a running sum over those counts -- one row per block -- gives every block
-   its offset, which is joined back to number the rows.
-
-Positions come from ``monotonically_increasing_id`` taken over a total order,
-so a task recomputed after an executor loss numbers its rows the same way.
+1. every row falls into one of ``BUCKETS`` buckets by a hash of its own values;
+2. a running sum over the bucket sizes -- at most ``BUCKETS`` rows per
+   collection -- gives every bucket its first number;
+3. rows are numbered inside their bucket.
+
+Buckets and the order within them depend on nothing but the rows, so the sizes
+hold however the input is partitioned, and when a lost task is computed again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
+
+BUCKETS = 4096
+
 
-_POSITION_BITS = 33
+def _row_hash(rows: DataFrame, seed: int) -> Column:
+    """64-bit hash of all values of a row; maps by their sorted entries."""
+    values = [F.sort_array(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name)
+              for f in rows.schema.fields]
+    return F.xxhash64(F.lit(seed), *values)
 
 
 def number_rows(rows: DataFrame, floors: DataFrame, out: str = "new_pk",
@@ -30,22 +36,16 @@ def number_rows(rows: DataFrame, floors: DataFrame, out: str = "new_pk",
 
     ``floors`` holds ``<group>, floor`` for every group present in ``rows``.
     """
-    mask = (1 << _POSITION_BITS) - 1
-    ordered = (rows.withColumn("__scan", F.monotonically_increasing_id())
-               .sortWithinPartitions(group, "__scan")
-               .withColumn("__id", F.monotonically_increasing_id())
-               .withColumn("__block", F.shiftright("__id", _POSITION_BITS))
-               .withColumn("__pos", F.col("__id").bitwiseAND(F.lit(mask))))
-    blocks = ordered.groupBy(group, "__block").agg(
-        F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(group).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (blocks.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
+    hashed = (rows.withColumns({"__order": _row_hash(rows, 1), "__bucket": F.pmod(_row_hash(rows, 2), F.lit(BUCKETS))}))
+    before = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (hashed.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+               .withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))
                .join(floors, group)
-               .select(group, "__block", "__first",
-                       (F.col("floor") + F.col("__before")).alias("__base")))
-    numbered = ordered.join(offsets, [group, "__block"])
-    value = F.col("__base") + F.col("__pos") - F.col("__first") + 1
-    return numbered.withColumn(out, value).drop("__scan", "__id", "__block", "__pos", "__first", "__base")
+               .select(group, "__bucket", (F.col("floor") + F.col("__before")).alias("__base")))
+    # Rows that tie are equal in every column, so either may take either number.
+    place = F.row_number().over(Window.partitionBy(group, "__bucket").orderBy("__order"))
+    return (hashed.withColumn("__place", place).join(offsets, [group, "__bucket"])
+            .withColumn(out, F.col("__base") + F.col("__place")).drop("__order", "__bucket", "__place", "__base"))
 
 
 def key_floors(colls: DataFrame, target_rows: DataFrame, start: int = 1) -> DataFrame:

@@ -156,16 +156,17 @@ def extend_vector_index(spark: SparkSession, root: str, since: str = "2025-05-01
     return result
 
 
-def assign_binary_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid bit vector of each BIN_IVF_FLAT index assigned to the nearest fixed centroid."""
-    ex = Export(spark, root)
-    specs = ivf_specs(ex, ["BIN_IVF_FLAT"], "bvec")
-    valid = (ex.rows.join(specs, "coll_id")
+def binary_lists(spark: SparkSession, ex: Export) -> DataFrame:
+    """Postings of every BIN_IVF_FLAT index: each valid bit vector in the list of its nearest fixed centroid."""
+    valid = (ex.rows.join(ivf_specs(ex, ["BIN_IVF_FLAT"], "bvec"), "coll_id")
              .where(F.col("bvec").isNotNull() & (F.octet_length("bvec") * 8 == F.col("dim")))
              .withColumn("vec", F.col("bvec")))
-    centroids = lowest_keys(current_valid(valid))
-    table = collect_centroids(centroids, binary=True)
-    return assign(spark, valid, table, binary=True).select("coll_id", "pk", "list_id")
+    return assign(spark, valid, collect_centroids(lowest_keys(current_valid(valid)), binary=True), binary=True)
+
+
+def assign_binary_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid bit vector of each BIN_IVF_FLAT index assigned to the nearest fixed centroid."""
+    return binary_lists(spark, Export(spark, root)).select("coll_id", "pk", "list_id")
 
 
 ASSIGN_IVF_LISTS_SQL = """
@@ -233,9 +234,15 @@ SUMS = T.StructType([T.StructField("index_key", T.StringType()), T.StructField("
                      T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType()))])
 
 
-def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter: int = 30) -> dict:
+def train_centroids(spark: SparkSession, points: DataFrame, init: dict, patience: int = 30) -> dict:
     """Lloyd iterations per index until its centroids stop moving; empty lists are dropped.
 
+    Assigning by largest product, unlike by least distance, may go round in
+    circles.  An index whose centroids come back to an earlier state, or that
+    assigns by product and has not settled in ``patience`` iterations, gives up
+    its smallest list and goes on; so every index settles, some with fewer
+    lists than asked for.
+
     ``points`` holds ``index_key, vec`` (already unit length for COSINE).  Each
     iteration is one distributed pass over the indexes still moving, emitting
     per task and list a count and a vector sum; the driver only sees
@@ -243,9 +250,10 @@ def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter
     """
     table = dict(init)
     active = set(table)
-    for step in range(max_iter):
-        if not active:
-            break
+    seen: dict = {key: set() for key in table}
+    since: dict = dict.fromkeys(table, 0)
+    step = 0
+    while active:
         shared = spark.sparkContext.broadcast({k: table[k] for k in active})
         pts = points.where(F.col("index_key").isin(sorted(active))).select("index_key", "vec")
         partial = pts.mapInPandas(_partial_sums(shared), SUMS)
@@ -256,10 +264,13 @@ def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter
         totals = (partial.groupBy("index_key", "list_id")
                   .agg(F.sum("n").alias("n"), summed.alias("s")).collect())
         shared.unpersist()
-        log.info("k-means step %d: %d indexes still moving", step + 1, len(active))
+        step += 1
+        log.info("k-means step %d: %d indexes still moving", step, len(active))
         fresh: dict = {}
+        sizes: dict = {}
         for r in totals:
             fresh.setdefault(r.index_key, {})[r.list_id] = np.asarray(r.s, dtype=np.float64) / r.n
+            sizes[r.index_key, r.list_id] = r.n
         for key in sorted(active):
             metric, old = table[key]
             lists = fresh.get(key, {})
@@ -270,13 +281,22 @@ def train_centroids(spark: SparkSession, points: DataFrame, init: dict, max_iter
             # Settled when no centroid moves by more than float rounding.
             if c.shape == old.shape and np.allclose(c, old, rtol=1e-6, atol=1e-9):
                 active.discard(key)
+            elif c.tobytes() in seen[key] or metric != "L2" and since[key] >= patience:
+                c = np.delete(c, min(range(len(ids)), key=lambda i: sizes[key, ids[i]]), axis=0)
+                seen[key], since[key] = set(), 0
+            else:
+                seen[key].add(c.tobytes())
+                since[key] += 1
             table[key] = (metric, c)
-    if active:
-        log.warning("k-means did not settle within %d iterations for %s", max_iter, sorted(active))
     return table
 
 
-def kmeans_lists(spark: SparkSession, ex: Export, max_iter: int = 30) -> tuple[DataFrame, dict]:
+def list_metric(metric: str) -> str:
+    """How rows choose among trained centroids: by plain product for COSINE too, whose rows have unit length."""
+    return "IP" if metric == "COSINE" else metric
+
+
+def kmeans_lists(spark: SparkSession, ex: Export) -> tuple[DataFrame, dict]:
     """Train k-means per IVF index and assign every valid row; returns ``(postings, centroids)``."""
     specs = ivf_specs(ex)
     valid = valid_dense(ex.rows, specs)
@@ -291,8 +311,8 @@ def kmeans_lists(spark: SparkSession, ex: Export, max_iter: int = 30) -> tuple[D
         F.first("metric").alias("metric"), F.first("nlist").alias("nlist"), F.first("key_field").alias("key_field"))
         .select("index_key", "vec", "metric", "nlist", "key_field",
                 F.col("first.n").alias("pk"), F.col("first.t").alias("pk_str")))
-    init = collect_centroids(lowest_keys(distinct))
-    table = train_centroids(spark, points, init, max_iter)
+    init = {key: (list_metric(metric), c) for key, (metric, c) in collect_centroids(lowest_keys(distinct)).items()}
+    table = train_centroids(spark, points, init)
     postings = assign(spark, points, table)
     return postings, table
 
@@ -321,7 +341,7 @@ def verify_vector_index(spark: SparkSession, root: str) -> DataFrame:
     specs = ivf_specs(ex)
     cent = spark.read.parquet(f"{out}/centroids").collect()
     table: dict = {}
-    metrics = {r.index_key: r.metric for r in specs.select("index_key", "metric").collect()}
+    metrics = {r.index_key: list_metric(r.metric) for r in specs.select("index_key", "metric").collect()}
     for r in sorted(cent, key=lambda r: (r.index_key, r.list_id)):
         table.setdefault(r.index_key, (metrics[r.index_key], []))[1].append(r.centroid)
     table = {k: (m, np.asarray(v, dtype=np.float32).astype(np.float64)) for k, (m, v) in table.items()}
@@ -434,7 +454,7 @@ def build_sparse_inverted_index(spark: SparkSession, root: str, out: str | None
     ex = Export(spark, root)
     out = out or new_run_dir(spark, "sparse")
     post = sparse_postings(ex)
-    post.repartitionByRange("coll_id", "dim_index").sortWithinPartitions("coll_id", "dim_index", "pk") \
+    post.repartitionByRange("coll_id", "dim_index", "pk").sortWithinPartitions("coll_id", "dim_index", "pk") \
         .write.mode("errorifexists").parquet(out)
     return spark.read.schema(post.schema).parquet(out).select("coll_id", "dim_index", "pk", "weight")
 
@@ -466,7 +486,7 @@ def normalize_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Index types each build produces; any other declared type keeps its definition only.
-BUILT_TYPES = IVF_TYPES + SCALAR_TYPES + ["SPARSE_INVERTED_INDEX"]
+BUILT_TYPES = IVF_TYPES + SCALAR_TYPES + ["BIN_IVF_FLAT", "SPARSE_INVERTED_INDEX"]
 
 
 def warehouse_view(wh, targets: list[tuple[str, str]]):
@@ -502,15 +522,16 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
     def inverted_lists() -> None:
         valid = valid_dense(view.rows, ivf_specs(view))
         lists = fixed_centroid_lists(spark, view, valid, valid)
+        lists = lists.unionByName(binary_lists(spark, view))
         lists.write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
 
     def lookup_tables() -> None:
-        scalar_entries(view).repartitionByRange("coll_id", "index_name", "value_text", "value_num") \
+        scalar_entries(view).repartitionByRange("coll_id", "index_name", "value_text", "value_num", "key") \
             .sortWithinPartitions("coll_id", "index_name", "value_text", "value_num", "key") \
             .write.mode("append").parquet(f"{base}/lookup")
 
     def sparse_lists() -> None:
-        sparse_postings(view).repartitionByRange("coll_id", "dim_index") \
+        sparse_postings(view).repartitionByRange("coll_id", "dim_index", "pk") \
             .sortWithinPartitions("coll_id", "dim_index", "pk").write.mode("append").parquet(f"{base}/sparse")
 
     run_together(inverted_lists, lookup_tables, sparse_lists)

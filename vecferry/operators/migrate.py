@@ -15,7 +15,7 @@ rows as described in :mod:`vecferry.operators.autoid`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.functions.keys import collection_specs, key_text, qualified
@@ -132,8 +132,11 @@ def rows_for_targets(ex: Export, wh: Warehouse, plan: DataFrame, start: int = 1)
     source ``coll_id`` stays available as ``source_id``.
     """
     specs = collection_specs(ex.colls, ex.fields).select("coll_id", "auto_id", "num_shards", "key_field")
-    meta = plan.select("coll_id", "t_db", "t_coll").join(specs, "coll_id")
-    rows = ex.rows.join(meta, "coll_id")
+    chosen = plan.select("coll_id", "t_db", "t_coll").join(specs, "coll_id")
+    known = chosen.collect()
+    # One row for each selected collection, held by the driver anyway: small enough to send to every task.
+    meta = F.broadcast(ex.spark.createDataFrame(known, chosen.schema))
+    rows = ex.rows.where(F.col("coll_id").isin([r.coll_id for r in known])).join(meta, "coll_id")
     tops = wh.rows().groupBy(F.col("db_name").alias("t_db"), F.col("coll_name").alias("t_coll")).agg(
         F.max("pk").alias("top"))
     floors = (meta.where(F.col("auto_id")).select("coll_id", "t_db", "t_coll")
@@ -151,16 +154,11 @@ def copy_rows(ex: Export, wh: Warehouse, plan: DataFrame, ids: list[int],
               batch_size: int | None = None) -> dict[int, int]:
     """Append the rows of every planned collection in one write; returns rows read per collection.
 
-    The per-collection counts are observed on the write itself, so the source
-    is scanned once.
+    The rows read are counted at the source, so a row lost on the way shows in the report.
     """
-    rows = rows_for_targets(ex, wh, plan)
-    obs = Observation("rows_read")
-    metrics = [F.count_if(F.col("source_id") == F.lit(cid)).alias(str(cid)) for cid in ids]
-    observed = rows.observe(obs, *(metrics or [F.count(F.lit(1)).alias("all")]))
-    wh.append_rows(observed.drop("source_id"), batch_size)
-    got = obs.get
-    return {cid: int(got.get(str(cid), 0)) for cid in ids}
+    wh.append_rows(rows_for_targets(ex, wh, plan).drop("source_id"), batch_size)
+    counts = ex.rows.where(F.col("coll_id").isin(ids)).groupBy("coll_id").agg(F.count(F.lit(1)).alias("n"))
+    return {r.coll_id: r.n for r in counts.collect()}
 
 
 def migrate(spark: SparkSession, root: str, wh: Warehouse, collections: str = "*", skip: str = "",
