@@ -84,11 +84,11 @@ def adaptive_thresholds(counts: DataFrame, min_rows: int = 100, spread: float =
         return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in TOLERANCE))
 
     by_lang = merged("lang").select(F.col("lang").alias("of"), F.struct("n", *TOLERANCE).alias("by_lang"))
-    overall = merged().select(F.struct("n", *TOLERANCE).alias("overall"))
+    overall = merged().select(F.struct("n", *TOLERANCE)).scalar()
     own = sketches.select("lang", "source", F.struct("n", *TOLERANCE).alias("own"))
-    chosen = (own.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(overall))  # one row
+    chosen = (own.join(by_lang, F.col("lang").eqNullSafe(F.col("of")))
               .select("lang", "source", F.when(F.col("own.n") >= min_rows, F.col("own"))
-                      .when(F.col("by_lang.n") >= min_rows, F.col("by_lang")).otherwise(F.col("overall")).alias("s")))
+                      .when(F.col("by_lang.n") >= min_rows, F.col("by_lang")).otherwise(overall).alias("s")))
     bounds = {}
     for m, tolerance in TOLERANCE.items():
         low, high = (F.kll_sketch_get_quantile_double(F.col("s")[m], F.lit(q)) for q in (0.25, 0.75))
