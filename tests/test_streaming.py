@@ -61,3 +61,12 @@ def test_stream_survives_restart_across_micro_batches(spark, small, tmp_path, jo
     job(spark, export, out=out, files_per_batch=1).collect()
     _split_export(small, export, 4)
     assert_matches(job(spark, export, out=out, files_per_batch=1), small, sql)
+
+
+def test_hourly_windows_do_not_depend_on_the_session_time_zone(spark, small):
+    want = sorted(map(tuple, s.stream_window_counts(spark, small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(tuple, s.stream_window_counts(spark, small).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -204,40 +204,40 @@ def _fresh_target(spark: SparkSession, root: str) -> Warehouse:
     return import_target_state(ex, Warehouse(spark, new_run_dir(spark, "target")))
 
 
-# Collections the target export does not hold yet, so a full copy of them is not refused.
-NEW_COLLECTIONS = "imagery.*,telemetry.*,sandbox.*,legacy.*"
+# Collections the exported target holds already; a run that selected them would be refused.
+HELD_COLLECTIONS = "default.quickstart,shopfront.*,helpdesk.faq_chunks"
 
+# Collections that clash by name or alias once all databases are gathered in one.
+CLASHING_COLLECTIONS = "legacy.faq_chunks,default.Scratch,default.quickstart"
 
-def migrate_collections(spark: SparkSession, root: str, collections: str = NEW_COLLECTIONS,
-                        skip: str = "", batch_size: int = 1000) -> DataFrame:
+
+def migrate_collections(spark: SparkSession, root: str, collections: str = "*",
+                        skip: str = HELD_COLLECTIONS, batch_size: int = 1000) -> DataFrame:
     """Migrate collections into a fresh copy of the exported target and report per collection."""
     return migrate(spark, root, _fresh_target(spark, root), collections, skip, batch_size=batch_size)
 
 
 MIGRATE_COLLECTIONS_SQL = """
-select row_number() over (
-    order by list_position(['imagery', 'telemetry', 'sandbox', 'legacy'], c.db_name), c.coll_name)::int as seq,
+select row_number() over (order by c.db_name, c.coll_name)::int as seq,
   c.db_name || '.' || c.coll_name as collection, c.db_name || '.' || c.coll_name as target,
   count(e.coll_id)::bigint as rows_read, count(e.coll_id)::bigint as rows_written
 from catalog_colls c left join entity_rows e using (coll_id)
-where c.db_name in ('imagery', 'telemetry', 'sandbox', 'legacy')
+where c.db_name <> 'shopfront' and (c.db_name, c.coll_name) not in (('default', 'quickstart'), ('helpdesk', 'faq_chunks'))
 group by c.db_name, c.coll_name
 """
 
 
 def migrate_to_database(spark: SparkSession, root: str, target_db: str = "consolidated",
-                        collections: str = "imagery.*,telemetry.*,sandbox.*",
-                        skip: str = "") -> DataFrame:
+                        collections: str = "*", skip: str = CLASHING_COLLECTIONS) -> DataFrame:
     """Gather collections of several databases into one target database."""
     return migrate(spark, root, _fresh_target(spark, root), collections, skip, target_db=target_db)
 
 
 MIGRATE_TO_DATABASE_SQL = """
-select row_number() over (
-    order by list_position(['imagery', 'telemetry', 'sandbox'], c.db_name), c.coll_name)::int as seq,
+select row_number() over (order by c.db_name, c.coll_name)::int as seq,
   c.db_name || '.' || c.coll_name as collection, 'consolidated.' || c.coll_name as target,
   count(e.coll_id)::bigint as rows_read, count(e.coll_id)::bigint as rows_written
 from catalog_colls c left join entity_rows e using (coll_id)
-where c.db_name in ('imagery', 'telemetry', 'sandbox')
+where (c.db_name, c.coll_name) not in (('legacy', 'faq_chunks'), ('default', 'Scratch'), ('default', 'quickstart'))
 group by c.db_name, c.coll_name
 """

@@ -17,14 +17,14 @@ from vecferry.functions.rows import content
 from vecferry.operators.autoid import number_rows
 from vecferry.operators.indexes import build_indexes
 from vecferry.operators.migrate import (MigrationRefused, copy_rows, import_target_state, migrate,
-                                        shard_of, NEW_COLLECTIONS)
+                                        shard_of, HELD_COLLECTIONS)
 from vecferry.plans.checks import planned_targets
 from vecferry.session import new_run_dir
 from vecferry.sources import Export
 from vecferry.sources.warehouse import ROW_VALUE_COLUMNS, Warehouse
 
 # Collections the exported target already holds, with field lists matching the source's.
-EXISTING_COLLECTIONS = "default.quickstart,shopfront.*,helpdesk.faq_chunks"
+EXISTING_COLLECTIONS = HELD_COLLECTIONS
 
 
 def _fresh_target(spark: SparkSession, root: str) -> tuple[Export, Warehouse]:
@@ -75,8 +75,8 @@ def migrate_data_only(spark: SparkSession, root: str, collections: str = EXISTIN
         data, "collection string, target string, rows_before bigint, rows_read bigint, rows_after bigint")
 
 
-def migrate_deferred_index(spark: SparkSession, root: str, collections: str = NEW_COLLECTIONS,
-                           skip: str = "") -> DataFrame:
+def migrate_deferred_index(spark: SparkSession, root: str, collections: str = "*",
+                           skip: str = HELD_COLLECTIONS) -> DataFrame:
     """Copy without indexes, then build every declared index in a separate step; report both phases."""
     ex, wh = _fresh_target(spark, root)
     copied = migrate(spark, root, wh, collections, skip, skip_index=True).collect()
@@ -102,7 +102,8 @@ MIGRATE_DEFERRED_INDEX_SQL = """
 with c as (select c.coll_id, c.db_name || '.' || c.coll_name as collection,
              (select count(*) from entity_rows e where e.coll_id = c.coll_id) as n,
              (select count(*) from catalog_indexes i where i.coll_id = c.coll_id) as k
-           from catalog_colls c where c.db_name in ('imagery', 'telemetry', 'sandbox', 'legacy'))
+           from catalog_colls c where c.db_name <> 'shopfront'
+             and (c.db_name, c.coll_name) not in (('default', 'quickstart'), ('helpdesk', 'faq_chunks')))
 select collection, 'copied' as phase, n::bigint as rows, 0 as indexes_ready from c
 union all select collection, 'indexed', n::bigint, k::int from c
 """

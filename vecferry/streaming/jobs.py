@@ -214,7 +214,7 @@ def stream_window_counts(spark: SparkSession, root: str, delay: str = "1 day", o
         done = emitted.read(WINDOWS).select("coll_id", "window_start")
         rows = partial.read(WINDOW_KEYS).join(done, ["coll_id", "window_start"], "left_anti")
         if watermark is not None:
-            rows = rows.where(F.expr("window_start + INTERVAL 1 HOUR") <= F.lit(watermark))
+            rows = rows.where(F.expr("window_start + INTERVAL 1 HOUR") <= F.lit(str(watermark)).cast("timestamp_ntz"))
         return rows.groupBy("coll_id", "window_start").agg(
             F.sum("n").alias("rows"), F.countDistinct("key").alias("keys"))
 
@@ -225,10 +225,13 @@ def stream_window_counts(spark: SparkSession, root: str, delay: str = "1 day", o
         flagged, mine = flag_late(batch, steps, delay_us)
         kept = flagged.where(~F.col("late")).join(keys, "coll_id", "left")
         partial.write(batch_id, kept.groupBy(
-            "coll_id", F.date_trunc("hour", "updated_at").alias("window_start"), key_text().alias("key"))
+            "coll_id", F.window("updated_at", "1 hour")["start"].alias("window_start"), key_text().alias("key"))
             .agg(F.count(F.lit(1)).alias("n")))
         steps.write(batch_id, mine)
-        top = steps.read(STEP_MAX).agg(F.max("max_updated")).first()[0]
+        # The next file may go on with the newest export time, whose rows are judged by earlier ones only.
+        seen = steps.read(STEP_MAX)
+        newest = seen.select(F.max("batch_ts")).scalar()
+        top = seen.where(F.col("batch_ts") < newest).agg(F.max("max_updated")).first()[0]
         mark = None if top is None else spark.sql(
             f"select timestampadd(MICROSECOND, -{delay_us}, TIMESTAMP_NTZ'{top}')").first()[0]
         if mark is not None:
