@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 import os
+import string
 import sys
 import types
 import uuid
@@ -35,7 +36,8 @@ from vecferry.llm.tables import stored, table
 from vecferry.session import new_run_dir
 
 BLOCK_IDS = 1 << 16
-HELD_WORDS = 600_000
+HELD_WORDS = 400_000  # entries in a worker's word table before a new one is started; the last one stays at hand
+MARKS = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters around it
 FILES = "file_no int, path string, n_docs bigint, n_ids bigint"
 
 
@@ -134,36 +136,59 @@ def worker_cache(name: str) -> dict:
 class WordEncoder:
     """Encodes texts word by word, each different word once.
 
-    Right for tokenizers that drop white space, where no token and no rule reaches across it.
+    Right for tokenizers that lower-case, drop white space, keep ASCII letters as they are and split
+    letters from marks, so that no token and no rule reaches from one such part into the next.
     """
 
-    def __init__(self, tokenizer, known: dict[str, bytes]):
-        self.tokenizer, self.known = tokenizer, known
+    def __init__(self, tokenizer, held: dict[str, dict[str, bytes]]):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        # Words met lately, and those met before the table was last full: frequent ones move back up.
+        self.held = held
+        held.setdefault("known", {})
+        held.setdefault("older", {})
 
     def learn(self, words: set[str]) -> None:
-        # A letter word with a comma or full stop behind it is two tokens' worth of text.
-        split = {w: (w[:-1], w[-1]) for w in words if w[-1] in ",." and w[:-1].isalpha()}
-        new = [w for w in (words - split.keys()).union(*split.values()) if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-        for word, (stem, mark) in split.items():
-            self.known[word] = self.known[stem] + self.known[mark]
+        known, older = self.held["known"], self.held["older"]
+        split = {}
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+                continue
+            stem = word.rstrip(MARKS)
+            if stem.isalpha():
+                split[word] = (stem.lower() if stem.isascii() else stem, word[len(stem):])
+            else:
+                split[word] = (word, "")
+        mixed = []
+        for part in {part for parts in split.values() for part in parts if part and part not in known}:
+            if part in older:
+                known[part] = older[part]
+            elif part.isascii() and part.isalpha() and part.islower():
+                # The tokenizer's other steps leave such a word alone.
+                known[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+            else:
+                mixed.append(part)
+        for part, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
+            known[part] = array("I", found.ids).tobytes()
+        for word, (stem, marks) in split.items():
+            known[word] = known[stem] + known[marks] if marks else known[stem]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > HELD_WORDS:
-            self.known.clear()
+        if len(self.held["known"]) > HELD_WORDS:
+            self.held["older"], self.held["known"] = self.held["known"], {}
+        known = self.held["known"]
+        known[""] = b""
         texts = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn({w for words in texts for w in words if w not in self.known} - {""})
-        self.known[""] = b""
-        return [np.frombuffer(b"".join([self.known[w] for w in words]), dtype=np.uint32) for words in texts]
+        self.learn({w for words in texts for w in words if w not in known})
+        return [np.frombuffer(b"".join([known[w] for w in words]), dtype=np.uint32) for words in texts]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, word_wise: bool = False,
                       bits: bool = False) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into files in a new shared folder; one row (``FILES``) for each file.
 
-    ``word_wise`` encodes each different word once, for tokenizers that drop white space.  Every
-    document ends with ``end_id``; null text is empty.  Rows without an id come first, repeated ids
+    ``word_wise`` encodes each different word once, for tokenizers like those of :class:`WordEncoder`.
+    Every document ends with ``end_id``; null text is empty.  Rows without an id come first, repeated ids
     follow each other.  An empty table gives no files.
     """
     folder = new_run_dir(docs.sparkSession, "tokens")
