@@ -88,3 +88,19 @@ def test_extend_places_only_new_rows_and_marks_stale_indexes(spark, small, tmp_p
     assert len(got) <= later[0][0]
     states = {r.state for r in spark.read.parquet(f"{out}/index_state").collect()}
     assert states <= {"stale", "extended"}
+
+
+def test_verify_finds_a_moved_and_a_missing_posting(spark, small, tmp_path):
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    ix.rebuild_vector_index(spark, small, good)
+    for r in ix.verify_vector_index(spark, small, good).collect():
+        assert r.indexed_rows == r.valid_rows and r.unplaced == r.misplaced == 0
+    postings = spark.read.schema(ix.ASSIGNED).parquet(f"{good}/postings").select(*ix.ASSIGNED.names).collect()
+    key = next(p.index_key for p in postings if p.list_id == 1)
+    own = [p for p in postings if p.index_key == key]
+    moved, *kept = own[1:]
+    changed = kept + [moved.__class__(*moved[:4], 1 - min(moved.list_id, 1))]
+    spark.createDataFrame(changed, ix.ASSIGNED).write.partitionBy("index_key", "list_id").parquet(f"{bad}/postings")
+    spark.read.parquet(f"{good}/centroids").write.parquet(f"{bad}/centroids")
+    found = {f"{r.coll_id}/{r.index_name}": r for r in ix.verify_vector_index(spark, small, bad).collect()}[key]
+    assert (found.unplaced, found.misplaced, found.indexed_rows) == (1, 1, found.valid_rows - 1)

@@ -44,10 +44,12 @@ def test_compaction_bounds_file_sizes(spark, mid):
     from vecferry.sources import Export
     from vecferry.sources.warehouse import Warehouse
     wh = import_target_state(Export(spark, mid), Warehouse(spark, new_run_dir(spark, "t")))
-    out = lay.compact(spark, wh, new_run_dir(spark, "c"), max_rows=50)
+    before = wh.rows()
+    out = lay.compact(wh, max_rows=50)
     from vecferry.functions.rows import comparable
     a = out.select(*[comparable(c) for c in out.columns])
-    b = wh.rows().select(*[comparable(c) for c in out.columns])
+    b = before.select(*[comparable(c) for c in out.columns])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert set(wh.rows().inputFiles()).isdisjoint(before.inputFiles())
     for f in out.inputFiles():
         assert spark.read.parquet(f).count() <= 50

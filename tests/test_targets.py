@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from vecferry.operators import migrate as m
+from vecferry.operators import sync
 from vecferry.operators import targets as t
+from vecferry.operators.collections import append_collection
 from vecferry.session import new_run_dir
 from vecferry.sources import Export
 from vecferry.sources.warehouse import Warehouse
@@ -45,3 +48,27 @@ def test_resume_twice_copies_nothing(spark, small):
 
 def test_rollback_keeps_only_older_collections(spark, small):
     assert_matches(t.rollback_partial_migration(spark, small), small, t.ROLLBACK_PARTIAL_MIGRATION_SQL)
+
+
+def test_jobs_work_on_one_target_after_each_other(spark, small):
+    """Migrate, load, append, copy increments, merge and mirror, all in the same warehouse."""
+    ex = Export(spark, small)
+    wh = m.import_target_state(ex, Warehouse(spark, new_run_dir(spark, "t")))
+    name = "imagery.photo_embeds"
+    n = m.migrate_collections(spark, small, name, "", target=wh).first().rows_written
+    assert n > 0
+    assert [r.status for r in t.load_collections(spark, small, name, target=wh).collect()] == ["loaded"]
+    assert [r.status for r in t.load_collections(spark, small, name, target=wh).collect()] == ["already_loaded"]
+    copies = append_collection(spark, small, name, target=wh)
+    assert copies.agg(F.sum("copies")).first()[0] == 2 * n
+    with pytest.raises(m.MigrationRefused):
+        t.incremental_migration(spark, small, name, since=None, target=wh)
+    assert t.incremental_migration(spark, small, name, since="1970-01-01 00:00:00", target=wh).first().rows_after == 3 * n
+    assert t.incremental_migration(spark, small, name, since=None, target=wh).first().rows_copied == 0
+    others = wh.rows().where("db_name = 'default'").count()
+    mirrored = {r.collection: r for r in sync.mirror_sync(spark, small, target=wh).collect()}
+    held = {f"{r.db_name}.{r.coll_name}": r.rows for r in wh.counts().collect()}
+    assert mirrored and all(held.get(c, 0) == r.rows_after for c, r in mirrored.items())
+    again = sync.mirror_sync(spark, small, target=wh).collect()
+    assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)
+    assert others == 0 or wh.rows().where("db_name = 'default'").count() > 0

@@ -14,11 +14,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-# Rows scored against all centroids at once; bounds the scratch array size.
-CHUNK = 256
+# Numbers held at once while distances are summed term by term.
+SCRATCH = 1 << 22
 
 
-def _scores(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) -> np.ndarray:
+def squared_distances(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Squared distance of every row of ``x`` to every row of ``c``, in scratch memory of a fixed size."""
+    out = np.empty((x.shape[0], c.shape[0]))
+    step = max(1, SCRATCH // max(1, c.size))
+    for i in range(0, x.shape[0], step):
+        d = x[i:i + step, None, :] - c[None, :, :]
+        out[i:i + step] = np.einsum("ijk,ijk->ij", d, d)
+    return out
+
+
+def scores(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) -> np.ndarray:
     """Score of every row of ``x`` against every centroid ``c``; larger is better.
 
     ``exact`` sums squared differences term by term, as the stated tie rules
@@ -28,11 +38,7 @@ def _scores(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) -> np
     if metric == "L2" and not exact:
         return -((x * x).sum(axis=1)[:, None] - 2 * (x @ c.T) + (c * c).sum(axis=1)[None, :])
     if metric == "L2":
-        out = np.empty((x.shape[0], c.shape[0]))
-        for i in range(0, x.shape[0], CHUNK):
-            d = x[i:i + CHUNK, None, :] - c[None, :, :]
-            out[i:i + CHUNK] = -np.einsum("ijk,ijk->ij", d, d)
-        return out
+        return -squared_distances(x, c)
     prod = x @ c.T
     if metric == "COSINE":
         prod = prod / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(c, axis=1))
@@ -41,7 +47,7 @@ def _scores(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) -> np
 
 def best_dense(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) -> np.ndarray:
     """Index of the best centroid per row (L2 least distance, IP/COSINE largest product)."""
-    s = np.round(_scores(x, c, metric, exact), 6)
+    s = np.round(scores(x, c, metric, exact), 6)
     return np.argmax(s, axis=1)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.functions.vectors import is_valid
-from vecferry.operators.migrate import copy_rows, import_target_state, migrate
+from vecferry.operators.migrate import MigrationRefused, copy_rows, migrate, open_target
 from vecferry.plans.checks import planned_targets
 from vecferry.session import new_run_dir
 from vecferry.sources import Export
@@ -80,17 +80,19 @@ group by e.part_name
 
 
 def append_collection(spark: SparkSession, root: str, collection: str = "shopfront.product_vecs",
-                      batch_size: int = 128) -> DataFrame:
+                      batch_size: int = 128, target: Warehouse | None = None) -> DataFrame:
     """Append one collection's rows to its existing target in files of at most ``batch_size`` rows.
 
     Nothing is overwritten or deduplicated; returns the copies each key has
     in the target afterwards.
     """
     ex = Export(spark, root)
-    wh = import_target_state(ex, Warehouse(spark, new_run_dir(spark, "target")))
+    wh = open_target(ex, target)
     plan = planned_targets(spark, ex, collection, "", None)
-    copy_rows(ex, wh, plan, [p.coll_id for p in plan.collect()], batch_size)
     db, _, name = collection.partition(".")
+    if not wh.catalog("collections").where((F.col("db_name") == db) & (F.col("coll_name") == name)).count():
+        raise MigrationRefused(f"target {collection} does not exist")
+    copy_rows(ex, wh, plan, [p.coll_id for p in plan.collect()], batch_size)
     return (wh.collection(db, name).groupBy("pk", "pk_str")
             .agg(F.count(F.lit(1)).cast("bigint").alias("copies")))
 
@@ -104,10 +106,10 @@ select pk, pk_str, count(*)::bigint as copies from r group by all
 
 
 def migrate_with_skip(spark: SparkSession, root: str, collections: str = "imagery.*,telemetry.*,sandbox.*",
-                      skip: str = "imagery.empty_staging,telemetry.*") -> DataFrame:
+                      skip: str = "imagery.empty_staging,telemetry.*", target: Warehouse | None = None) -> DataFrame:
     """Migrate a selection minus a skip list; skipped collections are never scanned."""
     ex = Export(spark, root)
-    wh = import_target_state(ex, Warehouse(spark, new_run_dir(spark, "target")))
+    wh = open_target(ex, target)
     return migrate(spark, root, wh, collections, skip)
 
 

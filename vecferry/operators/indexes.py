@@ -87,13 +87,6 @@ def current_valid(valid: DataFrame) -> DataFrame:
             .select("index_key", "r.*"))
 
 
-def _scores_for_probe(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
-    """Scores of rows against centroids where larger is better (negated squared distance for L2)."""
-    from vecferry.functions.nearest import _scores
-
-    return _scores(x, c, metric)
-
-
 def collect_centroids(centroids: DataFrame, binary: bool = False) -> dict:
     """``index_key -> (metric, matrix)`` on the driver: at most ``nlist`` vectors per index."""
     table: dict = {}
@@ -144,8 +137,8 @@ def extend_vector_index(spark: SparkSession, root: str, since: str = "2025-05-01
     cut = F.lit(since).cast("timestamp_ntz")
     before, after = valid.where(F.col("batch_ts") < cut), valid.where(F.col("batch_ts") >= cut)
     placed = fixed_centroid_lists(spark, ex, before, after).persist(StorageLevel.MEMORY_AND_DISK)
-    placed.where(F.col("list_id") >= 0).write.mode("append").partitionBy("index_key", "list_id") \
-        .parquet(f"{out}/postings")
+    placed.where(F.col("list_id") >= 0).hint("rebalance", "index_key", "list_id") \
+        .write.mode("append").partitionBy("index_key", "list_id").parquet(f"{out}/postings")
     state = (specs.select("index_key", "coll_id", "index_name")
              .join(placed.groupBy("index_key").agg(F.count_if(F.col("list_id") < 0).alias("unplaced")),
                    "index_key", "left")
@@ -325,7 +318,7 @@ def rebuild_vector_index(spark: SparkSession, root: str, out: str | None = None)
     rows = [(k, i, c.astype(np.float32).tolist()) for k, (_, m) in table.items() for i, c in enumerate(m)]
     spark.createDataFrame(rows, "index_key string, list_id int, centroid array<float>") \
         .write.mode("errorifexists").parquet(f"{out}/centroids")
-    postings.write.mode("errorifexists").partitionBy("index_key", "list_id").parquet(f"{out}/postings")
+    postings.hint("rebalance", "index_key", "list_id").write.mode("errorifexists").partitionBy("index_key", "list_id").parquet(f"{out}/postings")
     from vecferry.sources.warehouse import Warehouse
 
     Warehouse(spark, out)
@@ -333,42 +326,42 @@ def rebuild_vector_index(spark: SparkSession, root: str, out: str | None = None)
     return back.select("coll_id", "pk", "pk_str", "list_id")
 
 
-def verify_vector_index(spark: SparkSession, root: str) -> DataFrame:
-    """Check a rebuilt IVF index: every valid row has one posting, in the list of its best centroid."""
+def verify_vector_index(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+    """Check an IVF index: every valid row has one posting, in the list of its best centroid.
+
+    ``index`` is a folder written by :func:`rebuild_vector_index`; without it one is built first.
+    Postings and the lists that rows belong in are counted for each key, whose rows may repeat: a
+    posting missing altogether is ``unplaced``, one in another list ``misplaced``.
+    """
     ex = Export(spark, root)
-    out = new_run_dir(spark, "ivf")
-    rebuild_vector_index(spark, root, out)
+    if index is None:
+        index = new_run_dir(spark, "ivf")
+        rebuild_vector_index(spark, root, index)
     specs = ivf_specs(ex)
-    cent = spark.read.parquet(f"{out}/centroids").collect()
-    table: dict = {}
     metrics = {r.index_key: list_metric(r.metric) for r in specs.select("index_key", "metric").collect()}
-    for r in sorted(cent, key=lambda r: (r.index_key, r.list_id)):
+    table: dict = {}
+    for r in spark.read.parquet(f"{index}/centroids").orderBy("index_key", "list_id").collect():
         table.setdefault(r.index_key, (metrics[r.index_key], []))[1].append(r.centroid)
     table = {k: (m, np.asarray(v, dtype=np.float32).astype(np.float64)) for k, (m, v) in table.items()}
     valid = valid_dense(ex.rows, specs)
     unit = F.when(F.col("metric") == "COSINE", scaled(F.col("vec"), 1.0 / norm(F.col("vec")))).otherwise(F.col("vec"))
-    expected = assign(spark, valid.withColumn("vec", unit), table).groupBy(
-        "index_key", "coll_id", "pk", "pk_str", "list_id").agg(F.count(F.lit(1)).alias("want"))
-    from vecferry.sources.warehouse import Warehouse
-
-    Warehouse(spark, out)
-    got = (spark.read.schema(ASSIGNED).parquet(f"{out}/postings")
-           .groupBy("index_key", "coll_id", "pk", "pk_str", "list_id").agg(F.count(F.lit(1)).alias("have")))
-    keys = ["index_key", "coll_id", "pk", "pk_str", "list_id"]
-    cond = [expected[c].eqNullSafe(got[c]) for c in keys]
-    both = expected.join(got, cond[0] & cond[1] & cond[2] & cond[3] & cond[4], "full").select(
-        F.coalesce(expected.index_key, got.index_key).alias("index_key"),
-        F.coalesce(expected.list_id, got.list_id).alias("list_id"),
-        F.coalesce("want", F.lit(0)).alias("want"), F.coalesce("have", F.lit(0)).alias("have"))
-    per = both.groupBy("index_key").agg(
+    posted = spark.read.schema(ASSIGNED).parquet(f"{index}/postings")
+    one, none = F.lit(1), F.lit(0)
+    both = (assign(spark, valid.withColumn("vec", unit), table).withColumns({"want": one, "have": none})
+            .unionByName(posted.withColumns({"want": none, "have": one})))
+    key = ["index_key", "coll_id", "pk", "pk_str"]
+    per_key = (both.groupBy(*key, "list_id").agg(F.sum("want").alias("want"), F.sum("have").alias("have"))
+               .groupBy(*key).agg(F.sum("want").alias("want"), F.sum("have").alias("have"),
+                                  F.sum(F.greatest(F.col("have") - F.col("want"), none)).alias("elsewhere")))
+    per = per_key.groupBy("index_key").agg(
         F.sum("want").alias("valid_rows"), F.sum("have").alias("indexed_rows"),
-        F.sum(F.greatest(F.col("want") - F.col("have"), F.lit(0))).alias("unplaced"),
-        F.sum(F.greatest(F.col("have") - F.col("want"), F.lit(0))).alias("misplaced"),
-        F.countDistinct(F.when(F.col("have") > 0, F.col("list_id"))).alias("lists"))
-    return specs.select("index_key", "coll_id", "index_name").join(per, "index_key", "left").select(
-        "coll_id", "index_name",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-          for c in ["valid_rows", "indexed_rows", "unplaced", "misplaced", "lists"]])
+        F.sum(F.greatest(F.col("want") - F.col("have"), none)).alias("unplaced"),
+        F.sum(F.col("elsewhere") - F.greatest(F.col("have") - F.col("want"), none)).alias("misplaced"))
+    lists = posted.groupBy("index_key").agg(F.countDistinct("list_id").alias("lists"))
+    return specs.select("index_key", "coll_id", "index_name").join(per, "index_key", "left").join(
+        lists, "index_key", "left").select("coll_id", "index_name", *[
+            F.coalesce(c, none).cast("bigint").alias(c)
+            for c in ["valid_rows", "indexed_rows", "unplaced", "misplaced", "lists"]])
 
 
 # -- scalar and sparse ------------------------------------------------------
@@ -404,7 +397,7 @@ def rebuild_scalar_index(spark: SparkSession, root: str, out: str | None = None)
     out = out or new_run_dir(spark, "lookup")
     entries = scalar_entries(ex)
     order = ["coll_id", "index_name", "value_text", "value_num", "key"]
-    entries.repartitionByRange(*order[:4]).sortWithinPartitions(*order).write.mode("errorifexists").parquet(out)
+    entries.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(out)
     back = spark.read.schema(entries.schema).parquet(out)
     return (back.groupBy("coll_id", "index_name", "value_text", "value_num")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -523,7 +516,7 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
         valid = valid_dense(view.rows, ivf_specs(view))
         lists = fixed_centroid_lists(spark, view, valid, valid)
         lists = lists.unionByName(binary_lists(spark, view))
-        lists.write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
+        lists.hint("rebalance", "index_key", "list_id").write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
 
     def lookup_tables() -> None:
         scalar_entries(view).repartitionByRange("coll_id", "index_name", "value_text", "value_num", "key") \

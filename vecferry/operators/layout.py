@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from vecferry.functions.keys import collection_specs, key_text, qualified
 from vecferry.operators.autoid import number_rows
-from vecferry.operators.migrate import import_target_state, shard_of
+from vecferry.operators.migrate import open_target, shard_of
 from vecferry.plans.selectors import selection
 from vecferry.session import new_run_dir
 from vecferry.sources import Export
@@ -155,12 +155,12 @@ from catalog_parts p join catalog_colls c using (coll_id)
 """
 
 
-def compact(spark: SparkSession, wh: Warehouse, out: str, max_rows: int = 1000) -> DataFrame:
+def compact(wh: Warehouse, max_rows: int = 1000) -> DataFrame:
     """Rewrite the warehouse rows into files of at most ``max_rows`` rows, partition by partition.
 
     Rows of each partition are numbered densely (in parallel, see
     :func:`number_rows`) and grouped into runs of ``max_rows``; each run is one
-    write task and so one file.  The new tree is complete before it is used.
+    write task and so one file.  The new files take over when all are complete.
     """
     rows = wh.rows().withColumn("__part", F.xxhash64("db_name", "coll_name", "part_name"))
     floors = rows.select("__part").distinct().withColumn("floor", F.lit(-1).cast("bigint"))
@@ -170,15 +170,17 @@ def compact(spark: SparkSession, wh: Warehouse, out: str, max_rows: int = 1000)
             .sortWithinPartitions("db_name", "coll_name", "part_name", "shard")
             .drop("__part", "__n", "__run"))
     laid.select(*ROWS_SCHEMA.fieldNames()).write.mode("errorifexists") \
-        .partitionBy("db_name", "coll_name", "part_name").option("maxRecordsPerFile", max_rows).parquet(out)
-    return _read(spark, out, ROWS_SCHEMA)
+        .partitionBy("db_name", "coll_name", "part_name").option("maxRecordsPerFile", max_rows).parquet(wh.next_rows_path())
+    wh.make_partition_dirs()
+    return wh.rows()
 
 
-def compact_small_files(spark: SparkSession, root: str, max_rows: int = 1000) -> DataFrame:
+def compact_small_files(spark: SparkSession, root: str, max_rows: int = 1000,
+                        target: Warehouse | None = None) -> DataFrame:
     """Compact every target collection into files of at most ``max_rows`` rows and report file counts."""
     ex = Export(spark, root)
-    wh = import_target_state(ex, Warehouse(spark, new_run_dir(spark, "target")))
-    compacted = compact(spark, wh, f"{wh.root}/rows-compacted", max_rows)
+    wh = open_target(ex, target)
+    compacted = compact(wh, max_rows)
     per_file = (compacted.withColumn("file", F.input_file_name())
                 .groupBy("db_name", "coll_name", "part_name", "file").agg(F.count(F.lit(1)).alias("n")))
     per_part = per_file.groupBy("db_name", "coll_name", "part_name").agg(
@@ -186,7 +188,7 @@ def compact_small_files(spark: SparkSession, root: str, max_rows: int = 1000) ->
     per_coll = per_part.groupBy("db_name", "coll_name").agg(
         F.sum("n").alias("rows"), F.sum(F.ceil(F.col("n") / F.lit(max_rows))).alias("min_files"),
         F.sum("f").alias("files"))
-    return ex.target_colls.select("db_name", "coll_name").join(per_coll, ["db_name", "coll_name"], "left").select(
+    return wh.catalog("collections").select("db_name", "coll_name").join(per_coll, ["db_name", "coll_name"], "left").select(
         qualified().alias("collection"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["rows", "min_files", "files"]])
 

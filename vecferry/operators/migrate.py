@@ -120,8 +120,7 @@ def create_definitions(ex: Export, wh: Warehouse, plan: DataFrame, target_db: st
         lambda: wh.write_catalog("aliases", ex.aliases.join(named, "coll_id")),
         lambda: wh.write_catalog("indexes", ex.indexes.join(named, "coll_id")
                                  .withColumn("state", F.lit(index_state))))
-    wh.make_dirs([wh.partition_path(r.db_name, r.coll_name, r.part_name)
-                  for r in parts.select("db_name", "coll_name", "part_name").collect()])
+    wh.make_partition_dirs()
 
 
 def rows_for_targets(ex: Export, wh: Warehouse, plan: DataFrame, start: int = 1) -> DataFrame:
@@ -158,7 +157,7 @@ def copy_rows(ex: Export, wh: Warehouse, plan: DataFrame, ids: list[int],
     """
     wh.append_rows(rows_for_targets(ex, wh, plan).drop("source_id"), batch_size)
     counts = ex.rows.where(F.col("coll_id").isin(ids)).groupBy("coll_id").agg(F.count(F.lit(1)).alias("n"))
-    return {r.coll_id: r.n for r in counts.collect()}
+    return dict.fromkeys(ids, 0) | {r.coll_id: r.n for r in counts.collect()}
 
 
 def migrate(spark: SparkSession, root: str, wh: Warehouse, collections: str = "*", skip: str = "",
@@ -199,9 +198,9 @@ def report_rows(spark: SparkSession, wh: Warehouse, entries: list, read: dict[in
         data, "seq int, collection string, target string, rows_read bigint, rows_written bigint")
 
 
-def _fresh_target(spark: SparkSession, root: str) -> Warehouse:
-    ex = Export(spark, root)
-    return import_target_state(ex, Warehouse(spark, new_run_dir(spark, "target")))
+def open_target(ex: Export, target: Warehouse | None) -> Warehouse:
+    """``target`` itself, or a copy of the exported target when none is given."""
+    return target or import_target_state(ex, Warehouse(ex.spark, new_run_dir(ex.spark, "target")))
 
 
 # Collections the exported target holds already; a run that selected them would be refused.
@@ -212,9 +211,10 @@ CLASHING_COLLECTIONS = "legacy.faq_chunks,default.Scratch,default.quickstart"
 
 
 def migrate_collections(spark: SparkSession, root: str, collections: str = "*",
-                        skip: str = HELD_COLLECTIONS, batch_size: int = 1000) -> DataFrame:
-    """Migrate collections into a fresh copy of the exported target and report per collection."""
-    return migrate(spark, root, _fresh_target(spark, root), collections, skip, batch_size=batch_size)
+                        skip: str = HELD_COLLECTIONS, batch_size: int = 1000,
+                        target: Warehouse | None = None) -> DataFrame:
+    """Migrate collections into ``target``, or a copy of the exported one, and report per collection."""
+    return migrate(spark, root, open_target(Export(spark, root), target), collections, skip, batch_size=batch_size)
 
 
 MIGRATE_COLLECTIONS_SQL = """
@@ -228,9 +228,10 @@ group by c.db_name, c.coll_name
 
 
 def migrate_to_database(spark: SparkSession, root: str, target_db: str = "consolidated",
-                        collections: str = "*", skip: str = CLASHING_COLLECTIONS) -> DataFrame:
+                        collections: str = "*", skip: str = CLASHING_COLLECTIONS,
+                        target: Warehouse | None = None) -> DataFrame:
     """Gather collections of several databases into one target database."""
-    return migrate(spark, root, _fresh_target(spark, root), collections, skip, target_db=target_db)
+    return migrate(spark, root, open_target(Export(spark, root), target), collections, skip, target_db=target_db)
 
 
 MIGRATE_TO_DATABASE_SQL = """

@@ -1,13 +1,15 @@
 """Jobs against an existing target: data-only copies, deferred indexes, loading, resuming, increments.
 
-Each job works on a warehouse holding the target's current state (see
-:func:`vecferry.operators.migrate.import_target_state`), checks the whole
+Each job works on the warehouse given as ``target`` -- without one, on a copy
+of the exported target's state -- checks the whole
 plan before writing, appends rows in one distributed write and answers from
 what the warehouse holds afterwards.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from vecferry.functions.keys import collection_specs, key_text, qualified
 from vecferry.functions.rows import content
 from vecferry.operators.autoid import number_rows
 from vecferry.operators.indexes import build_indexes
-from vecferry.operators.migrate import (MigrationRefused, copy_rows, import_target_state, migrate,
-                                        shard_of, HELD_COLLECTIONS)
+from vecferry.operators.migrate import (HELD_COLLECTIONS, MigrationRefused, copy_rows, create_definitions, migrate,
+                                        open_target, shard_of)
 from vecferry.plans.checks import planned_targets
 from vecferry.session import new_run_dir
 from vecferry.sources import Export
@@ -27,11 +29,6 @@ from vecferry.sources.warehouse import ROW_VALUE_COLUMNS, Warehouse
 EXISTING_COLLECTIONS = HELD_COLLECTIONS
 
 
-def _fresh_target(spark: SparkSession, root: str) -> tuple[Export, Warehouse]:
-    ex = Export(spark, root)
-    return ex, import_target_state(ex, Warehouse(spark, new_run_dir(spark, "target")))
-
-
 def schema_problems(ex: Export, wh: Warehouse, plan: DataFrame) -> list[str]:
     """Targets that are missing or whose fields differ from the source's in name, type or dim."""
     problems = []
@@ -53,21 +50,23 @@ def schema_problems(ex: Export, wh: Warehouse, plan: DataFrame) -> list[str]:
 
 
 def migrate_data_only(spark: SparkSession, root: str, collections: str = EXISTING_COLLECTIONS,
-                      skip: str = "", target_db: str | None = None) -> DataFrame:
+                      skip: str = "", target_db: str | None = None, batch_size: int | None = None,
+                      target: Warehouse | None = None) -> DataFrame:
     """Append the selected collections' rows into existing targets, creating nothing.
 
     Refuses the run before writing if a target is missing or its fields
     differ in names, types or dim (order and lengths may differ).  Nothing is
     deduplicated: a second run appends every row again.
     """
-    ex, wh = _fresh_target(spark, root)
+    ex = Export(spark, root)
+    wh = open_target(ex, target)
     plan = planned_targets(spark, ex, collections, skip, target_db).cache()
     problems = schema_problems(ex, wh, plan)
     if problems:
         raise MigrationRefused("; ".join(problems))
     entries = plan.collect()
     before = {(r.db_name, r.coll_name): r.rows for r in wh.counts().collect()}
-    read = copy_rows(ex, wh, plan, [p.coll_id for p in entries], None)
+    read = copy_rows(ex, wh, plan, [p.coll_id for p in entries], batch_size)
     after = {(r.db_name, r.coll_name): r.rows for r in wh.counts().collect()}
     data = [(f"{p.db_name}.{p.coll_name}", f"{p.t_db}.{p.t_coll}", int(before.get((p.t_db, p.t_coll), 0)),
              read[p.coll_id], int(after.get((p.t_db, p.t_coll), 0))) for p in entries]
@@ -76,9 +75,10 @@ def migrate_data_only(spark: SparkSession, root: str, collections: str = EXISTIN
 
 
 def migrate_deferred_index(spark: SparkSession, root: str, collections: str = "*",
-                           skip: str = HELD_COLLECTIONS) -> DataFrame:
+                           skip: str = HELD_COLLECTIONS, target: Warehouse | None = None) -> DataFrame:
     """Copy without indexes, then build every declared index in a separate step; report both phases."""
-    ex, wh = _fresh_target(spark, root)
+    ex = Export(spark, root)
+    wh = open_target(ex, target)
     copied = migrate(spark, root, wh, collections, skip, skip_index=True).collect()
 
     def phase(name: str) -> list[tuple]:
@@ -110,35 +110,39 @@ union all select collection, 'indexed', n::bigint, k::int from c
 
 
 def load_collections(spark: SparkSession, root: str, collections: str = EXISTING_COLLECTIONS,
-                     skip: str = "", target_db: str | None = None) -> DataFrame:
+                     skip: str = "", target_db: str | None = None, target: Warehouse | None = None) -> DataFrame:
     """Load selected target collections into cluster memory, one at a time, skipping loaded ones.
 
     Selectors resolve against the source catalog.  A target whose state is
     ``Loaded`` is skipped; any other is cached eagerly (memory, spilling to
     disk) and marked ``Loaded``.  A missing target stops the job there,
-    naming it; earlier loads stay in place.
+    naming it; earlier loads stay in place and stay recorded.
     """
-    ex, wh = _fresh_target(spark, root)
+    ex = Export(spark, root)
+    wh = open_target(ex, target)
     entries = planned_targets(spark, ex, collections, skip, target_db).collect()
     states = {(r.db_name, r.coll_name): r.load_state for r in wh.catalog("collections").collect()}
-    out = []
+    out, missing = [], None
     for p in entries:
-        target = (p.t_db, p.t_coll)
-        if target not in states:
-            raise MigrationRefused(f"cannot load {p.t_db}.{p.t_coll}: no such target collection")
+        name = (p.t_db, p.t_coll)
+        if name not in states:
+            missing = f"{p.t_db}.{p.t_coll}"
+            break
         rows = wh.rows().where((F.col("db_name") == p.t_db) & (F.col("coll_name") == p.t_coll))
-        if states[target] == "Loaded":
+        if states[name] == "Loaded":
             status, n = "already_loaded", rows.count()
         else:
             cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
             status, n = "loaded", cached.count()
-            states[target] = "Loaded"
+            states[name] = "Loaded"
         out.append((p.seq, f"{p.t_db}.{p.t_coll}", status, int(n)))
     colls = wh.catalog("collections")
     loaded = spark.createDataFrame([(d, c) for (d, c), s in states.items() if s == "Loaded"],
                                    "db_name string, coll_name string").withColumn("now", F.lit(True))
     wh.replace_catalog("collections", colls.join(loaded, ["db_name", "coll_name"], "left").withColumn(
         "load_state", F.when(F.col("now"), "Loaded").otherwise(F.col("load_state"))).drop("now"))
+    if missing:
+        raise MigrationRefused(f"cannot load {missing}: no such target collection")
     return spark.createDataFrame(out, "seq int, collection string, status string, rows bigint")
 
 
@@ -153,14 +157,31 @@ from s join target_colls t using (db_name, coll_name)
 """
 
 
+def stored_watermarks(wh: Warehouse, entries: list) -> dict[int, datetime]:
+    """``coll_id -> watermark`` that earlier incremental runs left in the warehouse for the planned collections."""
+    path, found = f"{wh.root}/catalog/watermarks", {}
+    if wh.exists(path):
+        marks = wh.spark.read.parquet(path).groupBy("collection").agg(F.max("watermark").alias("mark"))
+        found = {r.collection: r.mark for r in marks.collect()}
+    missing = [n for n in (f"{p.db_name}.{p.coll_name}" for p in entries) if n not in found]
+    if missing:
+        raise MigrationRefused("no watermark is stored for " + ", ".join(missing))
+    return {p.coll_id: found[f"{p.db_name}.{p.coll_name}"] for p in entries}
+
+
 def incremental_migration(spark: SparkSession, root: str, collections: str = EXISTING_COLLECTIONS,
-                          skip: str = "", since: str = "2025-05-01 00:00:00") -> DataFrame:
+                          skip: str = "", since: str | None = "2025-05-01 00:00:00",
+                          target: Warehouse | None = None) -> DataFrame:
     """Append rows exported at or after ``since`` (by export time) and store the new watermark.
 
+    With ``since=None`` each collection goes on after the watermark that the
+    last run stored in ``target``; a collection without one is refused.
+
     Late rows -- written long before they were exported -- are still picked
     up because selection uses ``batch_ts``, not ``updated_at``.
     """
-    ex, wh = _fresh_target(spark, root)
+    ex = Export(spark, root)
+    wh = open_target(ex, target)
     plan = planned_targets(spark, ex, collections, skip, None).cache()
     entries = plan.collect()
     existing = {(r.db_name, r.coll_name) for r in wh.catalog("collections").collect()}
@@ -168,20 +189,24 @@ def incremental_migration(spark: SparkSession, root: str, collections: str = EXI
     if missing:
         raise MigrationRefused("targets do not exist: " + ", ".join(missing))
     before = {(r.db_name, r.coll_name): r.rows for r in wh.counts().collect()}
-    cut = F.lit(since).cast("timestamp_ntz")
     recent = Export(spark, root)
-    recent.rows = ex.rows.where(F.col("batch_ts") >= cut)
+    if since:
+        old = dict.fromkeys((p.coll_id for p in entries), datetime.fromisoformat(since))
+        recent.rows = ex.rows.where(F.col("batch_ts") >= F.lit(since).cast("timestamp_ntz"))
+    else:
+        old = stored_watermarks(wh, entries)
+        newer = F.lit(False)
+        for coll_id, mark in old.items():
+            newer = newer | ((F.col("coll_id") == coll_id) & (F.col("batch_ts") > F.lit(str(mark)).cast("timestamp_ntz")))
+        recent.rows = ex.rows.where(newer)
     marks = (recent.rows.join(plan.select("coll_id"), "coll_id", "left_semi")
              .groupBy("coll_id").agg(F.max("batch_ts").alias("mark")))
     copied = copy_rows(recent, wh, plan, [p.coll_id for p in entries], None)
     mark = {r.coll_id: r.mark for r in marks.collect()}
     data = []
-    import datetime as _dt
-
-    default_mark = _dt.datetime.fromisoformat(since)
     for p in entries:
         n = copied[p.coll_id]
-        data.append((f"{p.db_name}.{p.coll_name}", n, mark.get(p.coll_id) or default_mark,
+        data.append((f"{p.db_name}.{p.coll_name}", n, mark.get(p.coll_id) or old[p.coll_id],
                      int(before.get((p.t_db, p.t_coll), 0)) + n))
     out = spark.createDataFrame(data, "collection string, rows_copied bigint, watermark timestamp_ntz, "
                                       "rows_after bigint")
@@ -203,15 +228,18 @@ from s
 """
 
 
-def resume_migration(spark: SparkSession, root: str, collections: str = "*", skip: str = "") -> DataFrame:
+def resume_migration(spark: SparkSession, root: str, collections: str = "*", skip: str = "",
+                     target: Warehouse | None = None) -> DataFrame:
     """Finish an interrupted migration: create missing targets, copy only rows the target lacks.
 
     Rows match on content (declared fields, ``part_name``, ``updated_at``;
     not ``pk`` in auto-ID collections).  A content occurring ``s`` times in the
     source and ``t`` times in the target gets ``max(0, s - t)`` more copies,
     so a second run copies nothing.  Existing target rows are never changed.
+    The indexes of collections created here are built once their rows are there.
     """
-    ex, wh = _fresh_target(spark, root)
+    ex = Export(spark, root)
+    wh = open_target(ex, target)
     return resume(spark, ex, wh, collections, skip)
 
 
@@ -220,8 +248,6 @@ def resume(spark: SparkSession, ex: Export, wh: Warehouse, collections: str = "*
     plan = planned_targets(spark, ex, collections, skip, None).cache()
     entries = plan.collect()
     existing = {(r.db_name, r.coll_name) for r in wh.catalog("collections").collect()}
-    from vecferry.operators.migrate import create_definitions
-
     fresh = plan.where(~F.concat_ws(".", "t_db", "t_coll").isin([f"{d}.{c}" for d, c in existing]))
     if fresh.count():
         create_definitions(ex, wh, fresh, None, "pending")
@@ -247,6 +273,7 @@ def resume(spark: SparkSession, ex: Export, wh: Warehouse, collections: str = "*
     rows = copies.where(~F.col("auto_id")).unionByName(renumbered)
     wh.append_rows(rows.select(*ROW_VALUE_COLUMNS, F.col("t_db").alias("db_name"), F.col("t_coll").alias("coll_name"),
                                "part_name", shard_of(key_text(), F.col("num_shards")).alias("shard")))
+    build_indexes(spark, wh, [(p.t_db, p.t_coll) for p in entries if (p.t_db, p.t_coll) not in existing])
     after = {(r.db_name, r.coll_name): r.rows for r in wh.counts().collect()}
     source = {r.coll_id: r.n for r in ex.rows.join(plan.select("coll_id"), "coll_id", "left_semi")
               .groupBy("coll_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -287,14 +314,16 @@ def rollback(spark: SparkSession, wh: Warehouse, run_started: str, out: str) ->
 
 
 def rollback_partial_migration(spark: SparkSession, root: str,
-                               run_started: str = "2025-04-30 00:00:00") -> DataFrame:
+                               run_started: str = "2025-04-30 00:00:00",
+                               target: Warehouse | None = None) -> DataFrame:
     """Undo the stopped copy run that left the exported target half done.
 
     The run that started at ``run_started`` created the target collections
     dated from then on; they are dropped with their rows, and the collections
     that existed before the run are kept whole.
     """
-    ex, wh = _fresh_target(spark, root)
+    ex = Export(spark, root)
+    wh = open_target(ex, target)
     return rollback(spark, wh, run_started, new_run_dir(spark, "rolled-back"))
 
 

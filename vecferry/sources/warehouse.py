@@ -9,6 +9,8 @@ Layout below ``root``:
   ``shard`` column is the primary-key bucket (``pmod(xxhash64(key),
   num_shards)``); rows are clustered by it inside each file, so row-group
   statistics prune a key lookup to its shard without multiplying folders.
+* ``rows-<n>/...`` -- the same tree after its n-th replacement.  The newest one
+  that was written completely is current; older ones are left alone.
 * ``catalog/<table>`` -- small Parquet tables describing the target:
   ``collections`` (settings and load state), ``fields``, ``partitions``,
   ``aliases``, ``indexes`` and ``databases``, keyed by ``db_name, coll_name``.
@@ -80,7 +82,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows_path = f"{self.root}/rows"
         # Partition names are text: '007' and '7' are different partitions, so
         # folder names must never be parsed as numbers when read back.
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
@@ -90,15 +91,38 @@ class Warehouse:
         p, fs = _hadoop_path(self.spark, path)
         return fs.exists(p)
 
+    def _replacements(self) -> list[str]:
+        """Folders of replaced row trees, complete or not, oldest first."""
+        p, fs = _hadoop_path(self.spark, self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return [f"{self.root}/{n}" for n in sorted(n for n in names if n.startswith("rows-") and n[5:].isdigit())]
+
+    @property
+    def rows_path(self) -> str:
+        """Folder of the current rows."""
+        done = [path for path in self._replacements() if self.exists(f"{path}/_SUCCESS")]
+        return done[-1] if done else f"{self.root}/rows"
+
+    def next_rows_path(self) -> str:
+        """Folder for a new row tree, which becomes current once a write into it has succeeded."""
+        trees = self._replacements()
+        return f"{self.root}/rows-{1 + int(trees[-1].rsplit('-', 1)[1]) if trees else 1:06d}"
+
+    def make_partition_dirs(self) -> None:
+        """Create the folders of the catalog's partitions, so that empty ones can be read."""
+        parts = self.catalog("partitions").select("db_name", "coll_name", "part_name").collect()
+        base = self.rows_path
+        self.make_dirs([self.partition_path(r.db_name, r.coll_name, r.part_name, base) for r in parts])
+
     def make_dirs(self, paths: list[str]) -> None:
         """Create folders (metadata only; the driver asks the file system directly)."""
         for path in paths:
             p, fs = _hadoop_path(self.spark, path)
             fs.mkdirs(p)
 
-    def partition_path(self, db: str, coll: str, part: str | None = None) -> str:
-        """Folder of a collection, or of one of its partitions."""
-        path = f"{self.rows_path}/db_name={escape_path_name(db)}/coll_name={escape_path_name(coll)}"
+    def partition_path(self, db: str, coll: str, part: str | None = None, base: str | None = None) -> str:
+        """Folder of a collection, or of one of its partitions, in the current row tree or in ``base``."""
+        path = f"{base or self.rows_path}/db_name={escape_path_name(db)}/coll_name={escape_path_name(coll)}"
         return path if part is None else f"{path}/part_name={escape_path_name(part)}"
 
     # -- catalog -----------------------------------------------------------
@@ -126,9 +150,10 @@ class Warehouse:
     # -- rows --------------------------------------------------------------
     def rows(self) -> DataFrame:
         """Every stored row, with its collection and partition as columns."""
-        if not self.exists(self.rows_path):
+        path = self.rows_path
+        if not self.exists(path):
             return self.spark.createDataFrame([], ROWS_SCHEMA)
-        return self.read_partitioned(self.rows_path, ROWS_SCHEMA)
+        return self.read_partitioned(path, ROWS_SCHEMA)
 
     def read_partitioned(self, path: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned tree keeping partition values as written ('007' stays '007')."""
@@ -141,12 +166,30 @@ class Warehouse:
         hot collection or partition would overload and merge small ones, so
         each task writes few folders and no task gets a third of the data.
         """
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in ROWS_SCHEMA.fields])
+        self._write_rows(df, self.rows_path, max_rows_per_file)
+
+    def replace_collections(self, names: DataFrame, df: DataFrame, *notes: str) -> DataFrame:
+        """Put ``df`` in place of all rows of the collections ``names`` (db_name, coll_name); read it back.
+
+        The new tree takes over when it is complete; ``df`` may read the old one.  ``notes`` are
+        further text columns of ``df`` to store with its rows.
+        """
+        names = names.select("db_name", "coll_name").distinct()
+        others = self.rows().join(names, ["db_name", "coll_name"], "left_anti")
+        others = others.withColumns({c: F.lit(None).cast("string") for c in notes}) if notes else others
+        path = self.next_rows_path()
+        self._write_rows(df.select(*others.columns).unionByName(others), path, None, *notes)
+        self.make_partition_dirs()
+        schema = T.StructType(ROWS_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in notes])
+        return self.read_partitioned(path, schema).join(names, ["db_name", "coll_name"], "left_semi")
+
+    def _write_rows(self, df: DataFrame, path: str, max_rows_per_file: int | None, *notes: str) -> None:
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in ROWS_SCHEMA.fields], *notes)
         out = out.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "shard")
         writer = out.write.mode("append").partitionBy(*PARTITION_COLUMNS)
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
-        writer.parquet(self.rows_path)
+        writer.parquet(path)
 
     def resolve(self, db: str, name: str) -> str:
         """The collection a name denotes in database ``db``: itself, or the collection an alias points to."""
