@@ -13,6 +13,7 @@ by value, sparse postings clustered by dimension.
 from __future__ import annotations
 
 import logging
+import uuid
 
 import numpy as np
 from pyspark import StorageLevel
@@ -501,16 +502,17 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
     """Build every declared index of the target collections from the rows they hold now.
 
     Inverted lists (fixed centroids from the lowest keys), lookup tables and
-    sparse postings are appended under ``<warehouse>/indexes``; each index's
-    catalog state becomes ``ready``, or ``definition_only`` for types that
-    keep only their definition.
+    sparse postings are written to a new folder under ``<warehouse>/indexes``;
+    the catalog then names it as the place of each index, so a rebuilt index
+    takes over whole.  Its state becomes ``ready``, or ``definition_only`` for
+    types that keep only their definition.
     """
     if not targets:
         return
     view = warehouse_view(wh, targets)
     # The three builds read the same rows; keep them materialised (spilling if large) meanwhile.
     view.rows = view.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    base = f"{wh.root}/indexes"
+    base = f"{wh.root}/indexes/{uuid.uuid4().hex}"
 
     def inverted_lists() -> None:
         valid = valid_dense(view.rows, ivf_specs(view))
@@ -533,4 +535,14 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
     idx = wh.catalog("indexes").join(names, ["db_name", "coll_name"], "left")
     state = F.when(F.col("touched").isNull(), F.col("state")).when(
         F.col("index_type").isin(BUILT_TYPES), "ready").otherwise("definition_only")
-    wh.replace_catalog("indexes", idx.withColumn("state", state).drop("touched"))
+    folder = F.when(F.col("touched").isNull(), F.col("folder")).otherwise(base)
+    wh.replace_catalog("indexes", idx.withColumns({"state": state, "folder": folder}).drop("touched"))
+
+
+def index_postings(wh, db: str, coll: str, kind: str) -> DataFrame | None:
+    """Postings of a target collection's built indexes (``inverted_lists``, ``lookup`` or ``sparse``), None if not built."""
+    mine = (F.col("db_name") == db) & (F.col("coll_name") == coll)
+    built = wh.catalog("indexes").where(mine & F.col("folder").isNotNull()).select("folder").first()
+    if built is None:
+        return None
+    return wh.spark.read.parquet(f"{built.folder}/{kind}").where(F.col("coll_id") == F.xxhash64(F.lit(db), F.lit(coll)))

@@ -157,12 +157,18 @@ from s join target_colls t using (db_name, coll_name)
 """
 
 
+def latest_watermarks(wh: Warehouse) -> dict[str, datetime]:
+    """``collection -> watermark`` that earlier incremental runs left in the warehouse."""
+    path = f"{wh.root}/catalog/watermarks"
+    if not wh.exists(path):
+        return {}
+    marks = wh.spark.read.parquet(path).groupBy("collection").agg(F.max("watermark").alias("mark")).where("mark is not null")
+    return {r.collection: r.mark for r in marks.collect()}
+
+
 def stored_watermarks(wh: Warehouse, entries: list) -> dict[int, datetime]:
-    """``coll_id -> watermark`` that earlier incremental runs left in the warehouse for the planned collections."""
-    path, found = f"{wh.root}/catalog/watermarks", {}
-    if wh.exists(path):
-        marks = wh.spark.read.parquet(path).groupBy("collection").agg(F.max("watermark").alias("mark"))
-        found = {r.collection: r.mark for r in marks.collect()}
+    """``coll_id -> watermark`` for the planned collections, each of which must have one."""
+    found = latest_watermarks(wh)
     missing = [n for n in (f"{p.db_name}.{p.coll_name}" for p in entries) if n not in found]
     if missing:
         raise MigrationRefused("no watermark is stored for " + ", ".join(missing))

@@ -14,7 +14,7 @@ Layout below ``root``:
 * ``catalog/<table>`` -- small Parquet tables describing the target:
   ``collections`` (settings and load state), ``fields``, ``partitions``,
   ``aliases``, ``indexes`` and ``databases``, keyed by ``db_name, coll_name``.
-* ``indexes/<db>/<coll>/<index>/`` -- tables built by index jobs.
+* ``indexes/<build>/`` -- tables of one index build; the ``indexes`` catalog names each index's folder.
 
 Partition folders of empty partitions are created as empty folders, which
 read back as zero rows.
@@ -56,7 +56,7 @@ CATALOG_SCHEMAS: dict[str, T.StructType] = {
     "partitions": _keyed("catalog_parts"),
     "aliases": _keyed("catalog_aliases"),
     "indexes": T.StructType(_keyed("catalog_indexes").fields
-                            + [T.StructField("state", T.StringType())]),
+                            + [T.StructField("state", T.StringType()), T.StructField("folder", T.StringType())]),
 }
 
 
