@@ -125,6 +125,9 @@ def test_tiling_finds_rearranged_passages_only(spark):
     moved = next(r for r in found if r.doc_id == 2).tiles[0]
     assert (moved.doc_word, moved.item_word, moved.words) == (len(ITEM[12:] + noise), 0, 12)
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
+    more = spark.createDataFrame([(9, " ".join(noise[50:70])), (None, " ".join(noise[80:99]))], "item_id long, text string")
+    found = decontamination.find_leaks(docs.where("doc_id in (4, 5)"), items.unionAll(items).unionAll(more)).collect()
+    assert sorted((r.doc_id, str(r.item_id)) for r in found) == [(4, "9"), (4, "None"), (5, "9")]
 
 
 def test_classifier_rejects_what_the_target_lacks(spark):

@@ -77,15 +77,15 @@ def greedy_tiles(item: list[int], text: list[int], min_match: int) -> list[tuple
 class Benchmark:
     """Benchmark items as word numbers, with an index of their runs of ``min_match`` words."""
 
-    def __init__(self, items: list[tuple[int, str]], min_match: int):
-        self.min_match, self.numbers, self.items = min_match, {}, {}
+    def __init__(self, items: list[tuple[int | None, str]], min_match: int):
+        self.min_match, self.numbers, self.items = min_match, {}, []
         self.seeds: dict[int, list[int]] = defaultdict(list)
         for item_id, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text)]
             if len(words) >= min_match:
-                self.items[item_id] = words
                 for seed in set(self.hashes(np.array(words, dtype=np.uint64)).tolist()):
-                    self.seeds[seed].append(item_id)
+                    self.seeds[seed].append(len(self.items))
+                self.items.append((item_id, words))
         self.seed_hashes = np.sort(np.fromiter(self.seeds, dtype=np.uint64, count=len(self.seeds)))
 
     def hashes(self, numbers: np.ndarray) -> np.ndarray:
@@ -106,11 +106,11 @@ class Benchmark:
         shared = np.flatnonzero(self.seed_hashes[at] == hashes)
         by_item: dict[int, list[int]] = defaultdict(list)
         for position in shared.tolist():
-            for item_id in self.seeds[int(hashes[position])]:
-                by_item[item_id].append(position)
+            for number in self.seeds[int(hashes[position])]:
+                by_item[number].append(position)
         found = []
-        for item_id, starts in by_item.items():
-            item = self.items[item_id]
+        for number, starts in sorted(by_item.items()):
+            item_id, item = self.items[number]
             runs, origin, seen = [], [], set()
             for run in np.split(np.array(starts), np.flatnonzero(np.diff(starts) > 1) + 1):
                 first, last = int(run[0]), int(run[-1]) + self.min_match
@@ -124,13 +124,13 @@ class Benchmark:
             if coverage >= min_coverage:
                 found.append({"item_id": item_id, "coverage": coverage, "tiles": [
                     {"doc_word": origin[t], "item_word": i, "words": n} for i, t, n in sorted(tiles)]})
-        return sorted(found, key=lambda x: x["item_id"])
+        return found
 
 
 def benchmark_blocks(items: DataFrame, min_match: int = 5, block_chars: int = 8_000_000) -> Iterator[Benchmark]:
     """The items (item_id, text) in blocks of bounded size, each small enough to send to every task."""
     block, size = [], 0
-    for row in items.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
+    for row in items.where("text is not null").select("item_id", "text").distinct().toLocalIterator():
         block.append((row.item_id, row.text))
         size += len(row.text)
         if size > block_chars:
@@ -154,7 +154,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_match: int = 5, min_covera
     """``doc_id, item_id, coverage, tiles`` for every benchmark item that a document covers.
 
     Words are compared without case and punctuation.  Items of fewer than ``min_match`` words and
-    null texts match nothing; an item listed twice under one id counts once, by its last text.
+    null texts match nothing.  A repeated item counts once; different texts under one id are items of
+    their own, and so are those without an id.
     """
     found = None
     for block in benchmark_blocks(items, min_match):
