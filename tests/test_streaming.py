@@ -70,3 +70,20 @@ def test_hourly_windows_do_not_depend_on_the_session_time_zone(spark, small):
         assert sorted(map(tuple, s.stream_window_counts(spark, small).collect())) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("job,sql", [
+    (s.stream_late_row_drop, s.STREAM_LATE_ROW_DROP_SQL),
+    (s.stream_window_counts, s.STREAM_WINDOW_COUNTS_SQL),
+], ids=["late_drop", "windows"])
+def test_export_time_may_go_on_in_the_next_file(spark, small, tmp_path, job, sql):
+    import os
+    import duckdb
+    export = str(tmp_path / "export")
+    _split_export(small, export, 2, upto=0)
+    for i in range(1, 6):
+        path = f"{export}/entity_rows-{i}.parquet"
+        duckdb.execute(f"copy (select * exclude part from (select *, ntile(5) over (order by batch_ts, updated_at desc) as part "
+                       f"from '{small}/entity_rows.parquet') where part = {i}) to '{path}' (format parquet)")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    assert_matches(job(spark, export, files_per_batch=1), small, sql)
