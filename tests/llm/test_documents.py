@@ -141,6 +141,17 @@ def test_classifier_rejects_what_the_target_lacks(spark):
     assert importance.resample(rows.limit(0), ratios).count() == 0 and importance.fit_log_ratios(rows.selectExpr("text", "true target")) == {}
 
 
+def test_classifier_rejects_repetition_of_ordinary_words(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
+    clean = [(i, " ".join(words[(i + 7 * k) % 400] for k in range(40)), 1, 0) for i in range(400)]
+    stuck = [(1000 + i, " ".join([words[3 * i]] * 20 + [words[3 * i + 1]] * 20), 0, 0) for i in range(100)]  # made-up junk
+    rows = spark.createDataFrame(clean + stuck, "doc_id long, text string, quality int, toxic int")
+    fit = rows.where("doc_id % 2 = 0")
+    ratios = importance.fit_log_ratios(importance.labelled_sample(rows.select("doc_id", "text"), fit.drop("text")))
+    kept = {r.doc_id: r.kept for r in importance.resample(rows, ratios).collect()}
+    assert all(kept[i] for i in range(400)) and not any(kept[1000 + i] for i in range(100))
+
+
 def test_kth_largest_is_exact_with_ties(spark):
     values = sorted([(x * 37 % 1000) / 7 for x in range(2000)], reverse=True)
     df = spark.createDataFrame([(v,) for v in values], "v double")

@@ -5,9 +5,11 @@ one of raw text, give every document a log weight: the sum, over its distinct n-
 ratio of their rates in the two.  Gumbel noise is added and the k highest documents are kept, which
 samples k documents without replacement in proportion to their weights.
 
-An n-gram here is a word or the beginning of a word, so inflected forms share evidence.  A ratio
-counts only as far as it exceeds both its own sampling error and a factor that ordinary text varies
-by; without that, thousands of slightly uneven words outweigh a few telling ones in long documents.
+An n-gram here is a word, the beginning of a word, so that inflected forms share evidence, or a pair
+of neighbouring words.  One that makes up much of a text counts once more by how much, and so does
+the share of pairs that repeat earlier ones, whichever they are.  A ratio counts only as far as it
+exceeds both its own sampling error and a factor that ordinary text varies by; without that,
+thousands of slightly uneven words outweigh a few telling ones in long documents.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,7 @@ from vecferry.llm.tables import stored, table
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 PREFIXES = (4, 5, 6)
+PAIRS = 1 << 30  # numbers that word pairs are hashed to; far more than pairs, as chance hits add up in long texts
 HELD_NGRAMS = 400_000  # entries a task holds in its count or word tables before it starts new ones
 
 
@@ -34,11 +38,42 @@ def ngrams_of(word: str) -> tuple[int, ...]:
     return tuple(zlib.crc32(x.encode("utf-8", "replace")) for x in [word, *starts])
 
 
+def ngrams_in(text: str | None, known: dict[str, tuple[int, ...]]) -> np.ndarray:
+    """The distinct n-grams of a text as numbers; ``known`` keeps the hashes of words met before.
+
+    Words and their beginnings lie below 2^32, pairs from 2^32 on.  Both occur again with the binary
+    order of their share from 2^40 on if they make up a sixteenth of the text and stand there four
+    times at least.  2^50 + n says that one in n pairs or more repeats an earlier one.
+    """
+    tokens = TOKEN.findall(text or "")
+    if not tokens:
+        return np.empty(0, dtype=np.int64)
+    if len(known) > HELD_NGRAMS:
+        known.clear()
+    for word in set(tokens):
+        if word not in known:
+            known[word] = ngrams_of(word)
+    words = np.fromiter((known[w][0] for w in tokens), np.int64, len(tokens))
+    pairs = (words[:-1] * 0x9E3779B1 ^ words[1:] * 0x85EBCA77) >> 13
+    found = [np.fromiter({h for w in set(tokens) for h in known[w]}, np.int64)]
+    for kind, grams in enumerate((words, pairs)):
+        values, counts = np.unique(grams, return_counts=True)
+        if kind:
+            values = (1 << 32) + values % PAIRS
+            found.append(values)
+        often = (counts >= 4) & (counts * 16 >= len(grams))
+        order = np.log2(counts[often] * 16 / len(grams)).astype(np.int64) + 1
+        found.append(values[often] + (order << 40))
+    again = [(1 << 50) + n for n in (2, 4, 8, 16) if n * (len(pairs) - len(values)) >= len(pairs) > 0]
+    return np.unique(np.concatenate([*found, np.array(again, dtype=np.int64)]))
+
+
 def ngram_counts(sample: DataFrame) -> DataFrame:
     """``ngram, n_all, n_target``: in how many texts of ``sample`` (text, target) an n-gram occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[int, list[int]] = {}
+        known: dict[str, tuple[int, ...]] = {}
 
         def out() -> pd.DataFrame:
             rows = pd.DataFrame([(k, a, b) for k, (a, b) in counts.items()], columns=["ngram", "n_all", "n_target"])
@@ -46,7 +81,7 @@ def ngram_counts(sample: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text, target in zip(batch["text"], batch["target"]):
-                for ngram in {h for w in set(TOKEN.findall(text or "")) for h in ngrams_of(w)}:
+                for ngram in ngrams_in(text, known).tolist():
                     seen = counts.setdefault(ngram, [0, 0])
                     seen[0] += 1
                     seen[1] += bool(target)
@@ -81,22 +116,19 @@ def fit_log_ratios(sample: DataFrame, min_factor: float = 1.65, errors: float =
 def log_weight(text: Column, log_ratios: dict[int, float]) -> Column:
     """Log importance weight of a text: 0 for null, empty and ordinary text, lower the less it is like the target."""
 
+    telling = np.array(sorted(log_ratios), dtype=np.int64)
+    ratios = np.array([log_ratios[h] for h in telling.tolist()])
+
     @F.pandas_udf("double")
     def weigh(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        telling: dict[str, tuple[int, ...]] = {}
+        known: dict[str, tuple[int, ...]] = {}
         for batch in texts:
             weights = []
             for text in batch:
-                found: set[int] = set()
-                for word in set(TOKEN.findall(text or "")):
-                    ngrams = telling.get(word)
-                    if ngrams is None:
-                        ngrams = telling[word] = tuple(h for h in ngrams_of(word) if h in log_ratios)
-                    if ngrams:
-                        found.update(ngrams)
-                weights.append(sum(log_ratios[h] for h in sorted(found)))
-                if len(telling) > HELD_NGRAMS:
-                    telling.clear()
+                ngrams = ngrams_in(text, known)
+                at = np.searchsorted(telling, ngrams)
+                at = at[np.take(telling, at, mode="clip") == ngrams] if len(telling) else at[:0]
+                weights.append(float(ratios[at].sum()))
             yield pd.Series(weights, dtype="float64")
 
     return weigh(text)
