@@ -173,3 +173,17 @@ def test_license_index_agrees_with_comparing_every_template(spark):
             best = max(licenses.dice(licenses.bigrams(part), grams) for grams, _ in index.templates)
             assert (best >= 0.8) == (index.best(part) is not None)
             assert best < 0.8 or index.sign.search(part.lower())
+
+
+def test_notices_are_found_inside_other_text():
+    index = licenses.LicenseIndex(licenses.TEMPLATES, 0.8)
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with "
+              "the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n")
+    gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License\n"
+           "as published by the Free Software Foundation; either version {}\nof the License, or (at your option) any later version.\n")
+    bsd2, bsd3 = licenses.TEMPLATES["BSD-2-Clause"], licenses.TEMPLATES["BSD-3-Clause"]
+    prose = "we began this long ago and {} so everyone can take part in what comes next"
+    for text, name in [(apache, "Apache-2.0"), (gnu.format(2), "GPL-2.0"), (gnu.format(3), "GPL-3.0"), (bsd2[1], "BSD-2-Clause"),
+                       (bsd2[2], "BSD-2-Clause"), (bsd3[1], "BSD-3-Clause"),
+                       (prose.format("Licensed under the Apache License, Version 2.0,"), "Apache-2.0")]:
+        assert [f["license"] for f in index.scan(text)] == [name], text
