@@ -130,6 +130,13 @@ def test_tiling_finds_rearranged_passages_only(spark):
     assert sorted((r.doc_id, str(r.item_id)) for r in found) == [(4, "9"), (4, "None"), (5, "9")]
 
 
+def test_items_that_repeat_a_phrase_are_covered_when_rearranged():
+    phrase, rest, noise = ITEM[:8], ITEM[8:16], [f"word{i}" for i in range(9)]
+    benchmark = decontamination.Benchmark([(1, " ".join(phrase + rest + phrase))], 5)
+    text = " ".join(phrase + noise + phrase + noise + rest + (noise + phrase) * 50)
+    assert [leak["coverage"] for leak in benchmark.leaks(text, 0.8)] == [1.0]
+
+
 def test_classifier_rejects_what_the_target_lacks(spark):
     clean = [(i, f"plain words about topic{i % 9} and more plain words {i}", 1, 0) for i in range(300)]
     rude = [(1000 + i, f"plain words about topic{i % 9} grumblefink{'s' * (i % 3)} {i}", 1, 1) for i in range(100)]  # made-up slur

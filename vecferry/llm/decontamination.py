@@ -111,12 +111,15 @@ class Benchmark:
         found = []
         for number, starts in sorted(by_item.items()):
             item_id, item = self.items[number]
-            runs, origin, seen = [], [], set()
+            runs, origin, left = [], [], {}
             for run in np.split(np.array(starts), np.flatnonzero(np.diff(starts) > 1) + 1):
                 first, last = int(run[0]), int(run[-1]) + self.min_match
                 run_words = numbers[first:last].tolist()
-                if (key := tuple(run_words)) not in seen:  # a run repeated in the text covers nothing new
-                    seen.add(key)
+                key = tuple(run_words)
+                if key not in left:  # more copies of a run than the item has of any of its words cover nothing new
+                    left[key] = max(map(item.count, set(run_words)))
+                if left[key]:
+                    left[key] -= 1
                     runs += [*run_words, -len(runs) - 1]  # a number no item has ends each run
                     origin += range(first, last + 1)
             tiles = greedy_tiles(item, runs, self.min_match)
