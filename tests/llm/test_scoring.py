@@ -11,7 +11,7 @@ import pytest
 
 from vecferry.llm import target_sampling, toxicity
 
-ODD_TEXTS = [None, "", " \n", "ÀB_c 12x", "one", "x" * 5000, "Same words here " * 3, "Same words here " * 3]
+ODD_TEXTS = [None, "", " \n", "ÀB_c 12x", "one", "x" * 5000, "Same words here " * 3, "Same words here " * 3, "long ünder text, " * 700]
 
 
 @pytest.mark.parametrize("max_words", [1, 2])

@@ -9,6 +9,7 @@ the highest weights into a sample without replacement.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from math import floor, log
@@ -22,6 +23,8 @@ from pyspark.sql.window import Window
 from vecferry.llm.tables import stored, table
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # letters and digits of ASCII once lower-cased, and all beyond ASCII
+GAP = re.compile(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
+PIECE = 2000  # letters split at once, as long texts take the splitter longer for each word
 HELD_BYTES = 64 << 20  # text of words a worker keeps the hashes of before it starts anew
 
 
@@ -32,6 +35,16 @@ def word_splitter():
     return pre_tokenizers.Split(Regex(WORD), behavior="removed", invert=True)
 
 
+def words_of(text: str, splitter) -> Iterator[str]:
+    """Words of a lower-cased text, split piece by piece; pieces end between words."""
+    start = 0
+    while start < len(text):
+        gap = GAP.search(text, start + PIECE)
+        piece = text[start:gap.start() if gap else len(text)]
+        yield from (piece[begin:end] for _, (begin, end) in splitter.pre_tokenize_str(piece))
+        start += len(piece)
+
+
 def run_buckets(text: str, splitter, known: dict[str, int], max_words: int, buckets: int) -> tuple[int, np.ndarray]:
     """Number of words of a text, and the buckets of all its runs of 1 to ``max_words`` words.
 
@@ -39,10 +52,10 @@ def run_buckets(text: str, splitter, known: dict[str, int], max_words: int, buck
     longer run goes on from that of the run one word shorter.
     """
     text = text.encode("utf-8", "replace").lower().decode()  # bytes lower-case A-Z only
-    spans = [span for _, span in splitter.pre_tokenize_str(text)] if text else []
-    words = [text[start:end] for start, end in spans]
-    for word in set(words) - known.keys():
-        known[word] = zlib.crc32(word.encode())
+    words = list(words_of(text, splitter))
+    for word in set(words):
+        if word not in known:
+            known[word] = zlib.crc32(word.encode())
     hashes = [known[word] for word in words]
     runs = [np.array(hashes, dtype=np.int64)]
     for length in range(2, max_words + 1):
