@@ -1,3 +1,5 @@
+import pytest
+
 from tests.oracle import assert_matches
 from vecferry.operators import migrate as m
 from vecferry.operators import upkeep as u
@@ -41,3 +43,41 @@ def test_completed_target_is_loaded_and_stays(spark, small):
     second = u.migrate_and_load(spark, small, target=wh).collect()
     assert [(r.collection, r.rows_after, 0, "already_loaded") for r in first] == [
         (r.collection, r.rows_after, r.rows_copied, r.status) for r in second]
+
+
+def test_fresh_copies_replace_collections_and_leave_others_alone(spark, small):
+    ex = Export(spark, small)
+    wh = m.import_target_state(ex, Warehouse(spark, new_run_dir(spark, "t")))
+    mine = "db_name = 'shopfront' and coll_name = 'product_vecs'"
+    old, tree = wh.rows().where(mine).count(), set(wh.rows().inputFiles())
+    assert_matches(u.replace_target_collections(spark, small, target=wh), small, u.REPLACE_TARGET_COLLECTIONS_SQL)
+    again = u.replace_target_collections(spark, small, "shopfront.product_vecs", target=wh).first()
+    assert again.rows_before == again.rows_after != old and again.fields_changed == 0
+    source = ex.rows.join(ex.colls.where(mine), "coll_id", "left_semi").select("pk", "title", "price", "updated_at")
+    assert wh.rows().where(mine).select(source.columns).exceptAll(source).count() == 0
+    extra = wh.rows().where("title like '% (edited)'").select("db_name", "coll_name").distinct()
+    assert extra.join(ex.colls, ["db_name", "coll_name"]).count() == 0
+    assert tree & set(wh.rows().inputFiles())
+    assert wh.catalog("indexes").where("state = 'pending'").count() == 0
+
+
+def test_an_incomplete_copy_replaces_nothing(spark, small, monkeypatch):
+    wh = m.import_target_state(Export(spark, small), Warehouse(spark, new_run_dir(spark, "t")))
+    old = sorted(map(tuple, wh.counts().collect()))
+    monkeypatch.setattr(u, "rows_for_targets", lambda *args: m.rows_for_targets(*args).where("pk % 2 = 0"))
+    with pytest.raises(m.MigrationRefused, match="shopfront.product_vecs"):
+        u.replace_target_collections(spark, small, "shopfront.*", target=wh)
+    assert sorted(map(tuple, wh.counts().collect())) == old
+
+
+def test_rows_appended_after_a_replacement_count(spark, small):
+    wh = m.import_target_state(Export(spark, small), Warehouse(spark, new_run_dir(spark, "t")))
+    names = spark.createDataFrame([("shopfront", "product_vecs")], "db_name string, coll_name string")
+    all_rows, mine = wh.rows().count(), wh.rows().where("coll_name = 'product_vecs'")
+    held = mine.count()
+    wh.replace_collections(names, mine.limit(5))
+    assert wh.rows().count() == all_rows - held + 5
+    wh.append_rows(wh.rows().where("coll_name in ('product_vecs', 'faq_chunks')"))
+    assert wh.rows().where("coll_name = 'product_vecs'").count() == 10
+    wh.replace_collections(names, mine.limit(0))
+    assert wh.rows().where("coll_name = 'product_vecs'").count() == 0

@@ -1,4 +1,4 @@
-"""Recurring jobs on a lasting target: scheduled increments, completing and loading, expiry of old rows.
+"""Recurring jobs on a lasting target: increments, completing and loading, fresh copies, expiry of old rows.
 
 They work on the warehouse given as ``target`` and can be run on it again and
 again: a run picks up where the last one left the target.
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecferry.operators.indexes import build_indexes
-from vecferry.operators.migrate import copy_rows, create_definitions, migrate, open_target
+from vecferry.operators.migrate import MigrationRefused, copy_rows, create_definitions, migrate, open_target, rows_for_targets
 from vecferry.operators.targets import latest_watermarks, load_collections, resume
 from vecferry.plans.checks import alias_map, planned_targets
 from vecferry.session import new_run_dir
@@ -162,3 +162,79 @@ select c.collection, c.ttl as ttl_seconds, count(e.coll_id)::bigint as rows_befo
   min(e.updated_at) filter (where not e.expired) as oldest_kept
 from c left join e using (coll_id) where c.ttl > 0 group by c.collection, c.ttl
 """
+
+
+def differing_fields(source: DataFrame, target: DataFrame) -> DataFrame:
+    """``db_name, coll_name, fields_changed``: fields on one side only or with another type, dim or text length.
+
+    Both sides hold ``db_name, coll_name, field_name, data_type, dim, max_length``; lengths count for VarChar only.
+    """
+    length = F.when(F.col("data_type") == "VarChar", F.col("max_length"))
+    kind = F.struct("data_type", "dim", length.alias("max_length"))
+    sides = [df.select(*NAMES, "field_name", kind.alias(side)) for df, side in ((source, "s"), (target, "t"))]
+    both = sides[0].join(sides[1], [*NAMES, "field_name"], "full")
+    return both.groupBy(*NAMES).agg(F.count_if(~F.col("s").eqNullSafe(F.col("t"))).cast("int").alias("fields_changed"))
+
+
+def replace_target_collections(spark: SparkSession, root: str, collections: str = "*", skip: str = "",
+                               target: Warehouse | None = None) -> DataFrame:
+    """Replace the selected collections that the target holds by fresh copies of the source's.
+
+    The copies are written beside the old rows and counted against the source first.  If one is
+    incomplete, the run stops and every old collection stays in use.  Otherwise one small file switches
+    all of them over; definitions and aliases follow the source, indexes are built anew, and
+    collections that were loaded are loaded again.  Other collections are not read or written.  The
+    old rows' files stay on disk for readers that have begun.
+    """
+    ex = Export(spark, root)
+    wh = open_target(ex, target)
+    held = wh.catalog("collections").select(F.col("db_name").alias("t_db"), F.col("coll_name").alias("t_coll"),
+                                            "load_state", "fields")
+    plan = planned_targets(spark, ex, collections, skip).join(held, ["t_db", "t_coll"])
+    entries = plan.collect()  # one row for each collection
+    plan = spark.createDataFrame(entries, plan.schema)
+    names = [(p.t_db, p.t_coll) for p in entries]
+    named = spark.createDataFrame(names, "db_name string, coll_name string")
+    before = {(r.db_name, r.coll_name): r.rows for r in wh.counts().join(named, NAMES, "left_semi").collect()}
+    declared = ex.fields.join(plan.select("coll_id", *NAMES), "coll_id")
+    changed = differing_fields(declared, plan.select(*NAMES, F.inline("fields")))
+    changed = {(r.db_name, r.coll_name): r.fields_changed for r in changed.collect()}
+
+    folder = wh.stage_rows(rows_for_targets(ex, wh, plan.drop("load_state", "fields")))
+    copied = {(r.db_name, r.coll_name): r["count"] for r in wh.staged_rows(folder).groupBy(*NAMES).count().collect()}
+    source = ex.rows.join(plan.select("coll_id"), "coll_id", "left_semi").groupBy("coll_id").count()
+    source = {r.coll_id: r["count"] for r in source.collect()}
+    partial = [f"{p.t_db}.{p.t_coll}" for p in entries if copied.get((p.t_db, p.t_coll), 0) != source.get(p.coll_id, 0)]
+    if partial:
+        raise MigrationRefused("incomplete copies, nothing was replaced: " + ", ".join(partial))
+
+    wh.use_rows(folder, names, replaces=True)
+    for name in ("collections", "fields", "partitions", "aliases", "indexes"):
+        wh.replace_catalog(name, wh.catalog(name).join(named, NAMES, "left_anti"))
+    create_definitions(ex, wh, plan.drop("load_state", "fields"), None, "pending")
+    build_indexes(spark, wh, names)
+    loaded = {(p.t_db, p.t_coll) for p in entries if p.load_state == "Loaded"}
+    if loaded:
+        load_collections(spark, root, ",".join(f"{d}.{c}" for d, c in sorted(loaded)), target=wh)
+    after = {(r.db_name, r.coll_name): r.rows for r in wh.counts().collect()}
+    return spark.createDataFrame(
+        [(f"{d}.{c}", before.get((d, c), 0), after.get((d, c), 0), changed.get((d, c), 0), (d, c) in loaded)
+         for d, c in names],
+        "collection string, rows_before bigint, rows_after bigint, fields_changed int, loaded boolean")
+
+
+REPLACE_TARGET_COLLECTIONS_SQL = """
+with h as (select c.coll_id, t.* from catalog_colls c join target_colls t using (db_name, coll_name)),
+s as (select h.db_name, h.coll_name, f.field_name, f.data_type, f.dim, f.max_length from h join catalog_fields f using (coll_id)),
+t as (select db_name, coll_name, x.field_name, x.data_type, x.dim, x.max_length
+      from (select db_name, coll_name, unnest(fields) as x from h)),
+d as (select db_name, coll_name, count(*) filter (
+        where s.data_type is distinct from t.data_type or s.dim is distinct from t.dim
+          or (s.data_type = 'VarChar' and s.max_length is distinct from t.max_length)) as n
+      from s full join t using (db_name, coll_name, field_name) group by all)
+select h.db_name || '.' || h.coll_name as collection,
+  (select count(*) from target_rows r where r.db_name = h.db_name and r.coll_name = h.coll_name)::bigint as rows_before,
+  (select count(*) from entity_rows e where e.coll_id = h.coll_id)::bigint as rows_after,
+  d.n::int as fields_changed, h.load_state = 'Loaded' as loaded
+from h join d using (db_name, coll_name)
+"""

@@ -9,8 +9,10 @@ Layout below ``root``:
   ``shard`` column is the primary-key bucket (``pmod(xxhash64(key),
   num_shards)``); rows are clustered by it inside each file, so row-group
   statistics prune a key lookup to its shard without multiplying folders.
-* ``rows-<n>/...`` -- the same tree after its n-th replacement.  The newest one
+* ``rows-<n>/...`` -- the same tree after its n-th rewriting as a whole.  The newest one
   that was written completely is current; older ones are left alone.
+* ``versions/<id>/...`` -- rows of single collections that were replaced, in the same layout.
+  ``catalog/versions`` points each of them to its current folders; the others are not touched.
 * ``catalog/<table>`` -- small Parquet tables describing the target:
   ``collections`` (settings and load state), ``fields``, ``partitions``,
   ``aliases``, ``indexes`` and ``databases``, keyed by ``db_name, coll_name``.
@@ -22,7 +24,10 @@ read back as zero rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +65,16 @@ CATALOG_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# One row for each collection and folder that holds rows of it beside the tree.  A row counts only for the
+# tree it names.  ``replaces`` says that earlier rows, those of the tree included, no longer count.
+VERSIONS = "db_name string, coll_name string, tree string, folder string, number bigint, replaces boolean"
+
+
+def any_of(names: list[tuple[str, str]]) -> Column:
+    """Whether a row belongs to one of the collections; a filter on folder names only."""
+    return reduce(lambda a, b: a | b, [(F.col("db_name") == d) & (F.col("coll_name") == c) for d, c in names], F.lit(False))
+
+
 # Characters Spark's partition writer escapes in folder names (plus control characters).
 _RESERVED_IN_PATHS = set('"#%\'*/:=?\\\x7f{[]^')
 
@@ -147,13 +162,55 @@ class Warehouse:
         rows = df.collect()  # catalog tables hold one row per collection or item
         self.write_catalog(name, self.spark.createDataFrame(rows, df.schema), mode="overwrite")
 
+    # -- versions ----------------------------------------------------------
+    def versions(self) -> tuple[list[tuple[str, str]], dict[str, list[tuple[str, str]]], int]:
+        """Collections whose rows in the tree no longer count, current folders with their collections, last number."""
+        path = self.catalog_path("versions")
+        if not self.exists(path):
+            return [], {}, 0
+        tree = self.rows_path.rsplit("/", 1)[1]
+        entries = self.spark.read.schema(VERSIONS).parquet(path).where(F.col("tree") == tree).orderBy("number").collect()
+        replaced, folders = set(), {}
+        for r in entries:
+            name = (r.db_name, r.coll_name)
+            if r.replaces:
+                replaced.add(name)
+                for names in folders.values():
+                    names.discard(name)
+            folders.setdefault(r.folder, set()).add(name)
+        current = {folder: sorted(names) for folder, names in folders.items() if names}
+        return sorted(replaced), current, max((r.number for r in entries), default=0)
+
+    def stage_rows(self, df: DataFrame, *notes: str, max_rows_per_file: int | None = None) -> str:
+        """Write rows to a folder of their own, which no reader sees until :meth:`use_rows` names it."""
+        folder = f"versions/{uuid.uuid4().hex}"
+        self._write_rows(df, f"{self.root}/{folder}", max_rows_per_file, *notes)
+        return folder
+
+    def staged_rows(self, folder: str, *notes: str) -> DataFrame:
+        schema = T.StructType(ROWS_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in notes])
+        return self.read_partitioned(f"{self.root}/{folder}", schema)
+
+    def use_rows(self, folder: str, names: list[tuple[str, str]], replaces: bool) -> None:
+        """Make a staged folder current for the collections ``names``, all at once, by writing one small file."""
+        number = self.versions()[2] + 1
+        tree = self.rows_path.rsplit("/", 1)[1]
+        self.spark.createDataFrame([(d, c, tree, folder, number, replaces) for d, c in names], VERSIONS) \
+            .coalesce(1).write.mode("append").parquet(self.catalog_path("versions"))
+
     # -- rows --------------------------------------------------------------
     def rows(self) -> DataFrame:
         """Every stored row, with its collection and partition as columns."""
         path = self.rows_path
-        if not self.exists(path):
-            return self.spark.createDataFrame([], ROWS_SCHEMA)
-        return self.read_partitioned(path, ROWS_SCHEMA)
+        replaced, folders, _ = self.versions()
+        if self.exists(path):
+            rows = self.read_partitioned(path, ROWS_SCHEMA)
+            rows = rows.where(~any_of(replaced)) if replaced else rows
+        else:
+            rows = self.spark.createDataFrame([], ROWS_SCHEMA)
+        for folder, names in folders.items():
+            rows = rows.unionByName(self.staged_rows(folder).where(any_of(names)))
+        return rows
 
     def read_partitioned(self, path: str, schema: T.StructType) -> DataFrame:
         """Read a partitioned tree keeping partition values as written ('007' stays '007')."""
@@ -166,22 +223,25 @@ class Warehouse:
         hot collection or partition would overload and merge small ones, so
         each task writes few folders and no task gets a third of the data.
         """
-        self._write_rows(df, self.rows_path, max_rows_per_file)
+        if not self.versions()[0]:
+            self._write_rows(df, self.rows_path, max_rows_per_file)
+            return
+        # Rows of replaced collections don't count in the tree; new ones go beside it.
+        folder = self.stage_rows(df, max_rows_per_file=max_rows_per_file)
+        names = self.staged_rows(folder).select("db_name", "coll_name").distinct().collect()
+        self.use_rows(folder, [(r.db_name, r.coll_name) for r in names], replaces=False)
 
     def replace_collections(self, names: DataFrame, df: DataFrame, *notes: str) -> DataFrame:
         """Put ``df`` in place of all rows of the collections ``names`` (db_name, coll_name); read it back.
 
-        The new tree takes over when it is complete; ``df`` may read the old one.  ``notes`` are
-        further text columns of ``df`` to store with its rows.
+        The new rows take over when they are complete; ``df`` may read the old ones.  Rows of other
+        collections are neither read nor written.  ``notes`` are further text columns of ``df`` to
+        store with its rows.
         """
-        names = names.select("db_name", "coll_name").distinct()
-        others = self.rows().join(names, ["db_name", "coll_name"], "left_anti")
-        others = others.withColumns({c: F.lit(None).cast("string") for c in notes}) if notes else others
-        path = self.next_rows_path()
-        self._write_rows(df.select(*others.columns).unionByName(others), path, None, *notes)
-        self.make_partition_dirs()
-        schema = T.StructType(ROWS_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in notes])
-        return self.read_partitioned(path, schema).join(names, ["db_name", "coll_name"], "left_semi")
+        chosen = [(r.db_name, r.coll_name) for r in names.select("db_name", "coll_name").distinct().collect()]
+        folder = self.stage_rows(df, *notes)
+        self.use_rows(folder, chosen, replaces=True)
+        return self.staged_rows(folder, *notes).where(any_of(chosen))
 
     def _write_rows(self, df: DataFrame, path: str, max_rows_per_file: int | None, *notes: str) -> None:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in ROWS_SCHEMA.fields], *notes)
