@@ -53,3 +53,23 @@ def test_compaction_bounds_file_sizes(spark, mid):
     assert set(wh.rows().inputFiles()).isdisjoint(before.inputFiles())
     for f in out.inputFiles():
         assert spark.read.parquet(f).count() <= 50
+
+
+def test_folders_alone_restore_their_collections(spark, small):
+    assert_matches(lay.restore_from_export(spark, small), small, lay.RESTORE_FROM_EXPORT_SQL)
+    from vecferry.functions.rows import comparable
+    from vecferry.session import new_run_dir
+    from vecferry.sources import Export
+    from vecferry.sources.warehouse import Warehouse
+    out, ex = new_run_dir(spark, "export"), Export(spark, small)
+    lay.export_collection_folders(spark, small, out, "helpdesk.*")
+    folder, wh = lay.ExportedFolders(spark, out), Warehouse(spark, new_run_dir(spark, "t"))
+    mine = ex.rows.join(ex.colls.where("db_name = 'helpdesk'"), "coll_id", "left_semi")
+    columns = [comparable(c) for c in ex.rows.columns]
+    assert folder.rows.select(columns).exceptAll(mine.select(columns)).count() == 0
+    assert folder.rows.count() == mine.count() > 0
+    lay.restore(folder, wh)
+    assert all(small not in file for file in wh.rows().inputFiles() + folder.rows.inputFiles())
+    alias = ex.aliases.join(ex.colls.where("db_name = 'helpdesk'").select("coll_id", "coll_name"), "coll_id").first()
+    assert wh.resolve("helpdesk", alias.alias) == alias.coll_name
+    assert wh.catalog("indexes").where("state = 'pending'").count() == 0

@@ -171,7 +171,13 @@ def migrate(spark: SparkSession, root: str, wh: Warehouse, collections: str = "*
     then stored as ``deferred`` for :func:`vecferry.operators.indexes.build_indexes`.
     Returns ``seq, collection, target, rows_read, rows_written``.
     """
-    ex = Export(spark, root)
+    return migrate_from(Export(spark, root), wh, collections, skip, target_db, skip_index, batch_size)
+
+
+def migrate_from(ex: Export, wh: Warehouse, collections: str = "*", skip: str = "", target_db: str | None = None,
+                 skip_index: bool = False, batch_size: int | None = 1000) -> DataFrame:
+    """:func:`migrate` from tables that are open already."""
+    spark = ex.spark
     plan = planned_targets(spark, ex, collections, skip, target_db).cache()
     entries = plan.collect()
     problems = plan_problems(entries, ex, wh, target_db)

@@ -225,18 +225,8 @@ def field_null_profile(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("empties", F.lit(0)).cast("bigint").alias("empties"))
 
 
-def estimate_load_memory(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes the declared fields of each collection take when loaded, by a fixed rule.
-
-    Dense vectors take 4 bytes per element, sparse vectors 12 per entry,
-    binary vectors their byte length; ``pk`` and ``price`` 8 bytes; text its
-    UTF-8 length; tags the UTF-8 bytes of all elements; undeclared fields of
-    dynamic collections their JSON text length.  Nulls take nothing.
-    """
-    ex = Export(spark, root)
-    specs = collection_specs(ex.colls, ex.fields).select(
-        "coll_id", "db_name", "coll_name", "enable_dynamic", "declared")
-
+def row_bytes() -> tuple[F.Column, F.Column]:
+    """Bytes of a row's vectors and of its scalars, for rows with ``declared`` (field names) and ``enable_dynamic``."""
     def declared(name: str) -> F.Column:
         return F.array_contains(F.col("declared"), name)
 
@@ -257,6 +247,22 @@ def estimate_load_memory(spark: SparkSession, root: str) -> DataFrame:
               + size_if("tags", tag_bytes)
               + F.when(F.col("enable_dynamic"), F.coalesce(F.octet_length("dyn"), F.lit(0)))
               .otherwise(F.lit(0)).cast("bigint"))
+    return vector, scalar
+
+
+def estimate_load_memory(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes the declared fields of each collection take when loaded, by a fixed rule.
+
+    Dense vectors take 4 bytes per element, sparse vectors 12 per entry,
+    binary vectors their byte length; ``pk`` and ``price`` 8 bytes; text its
+    UTF-8 length; tags the UTF-8 bytes of all elements; undeclared fields of
+    dynamic collections their JSON text length.  Nulls take nothing.
+    """
+    ex = Export(spark, root)
+    specs = collection_specs(ex.colls, ex.fields).select(
+        "coll_id", "db_name", "coll_name", "enable_dynamic", "declared")
+
+    vector, scalar = row_bytes()
     sizes = (ex.rows.join(specs.select("coll_id", "enable_dynamic", "declared"), "coll_id")
              .groupBy("coll_id").agg(F.count(F.lit(1)).alias("rows"),
                                      F.sum(vector).alias("vector_bytes"),
