@@ -88,9 +88,13 @@ def train_forest(labelled: DataFrame, trees: int = 30, depth: int = 8, context_b
 def judge_candidates(candidates: DataFrame, labelled: DataFrame, words: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """``doc_id, candidate, before, after, probability, is_secret`` for every row of ``find_candidates``.
 
-    ``labelled`` has ``path, candidate, before, after`` and ``label``; it must hold both labels.
+    ``labelled`` has ``path, candidate, before, after`` and ``label``.  Unless it holds both labels,
+    nothing can be told apart: every candidate then counts as a secret, without a probability.
     ``words`` (word) is a dictionary of ordinary words.
     """
+    if labelled.select("label").distinct().count() < 2:
+        return candidates.select("doc_id", "candidate", "before", "after", F.lit(None).cast("double").alias("probability"),
+                                 F.lit(True).alias("is_secret"))
     costs = pair_costs(words)
     model = train_forest(with_features(labelled, words, costs))
     judged = model.transform(with_features(candidates, words, costs))
