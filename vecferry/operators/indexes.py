@@ -501,8 +501,8 @@ def warehouse_view(wh, targets: list[tuple[str, str]]):
 def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> None:
     """Build every declared index of the target collections from the rows they hold now.
 
-    Inverted lists (fixed centroids from the lowest keys), lookup tables and
-    sparse postings are written to a new folder under ``<warehouse>/indexes``;
+    Inverted lists with their centroids (fixed ones, from the lowest keys), lookup
+    tables and sparse postings are written to a new folder under ``<warehouse>/indexes``;
     the catalog then names it as the place of each index, so a rebuilt index
     takes over whole.  Its state becomes ``ready``, or ``definition_only`` for
     types that keep only their definition.
@@ -516,7 +516,11 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
 
     def inverted_lists() -> None:
         valid = valid_dense(view.rows, ivf_specs(view))
-        lists = fixed_centroid_lists(spark, view, valid, valid)
+        table = collect_centroids(lowest_keys(current_valid(valid)))
+        rows = [(key, i, vector.tolist()) for key, (_, c) in table.items() for i, vector in enumerate(c)]
+        spark.createDataFrame(rows, "index_key string, list_id int, centroid array<double>").coalesce(1) \
+            .write.mode("append").parquet(f"{base}/centroids")
+        lists = assign(spark, valid, table)
         lists = lists.unionByName(binary_lists(spark, view))
         lists.hint("rebalance", "index_key", "list_id").write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
 
@@ -539,6 +543,16 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
     wh.replace_catalog("indexes", idx.withColumns({"state": state, "folder": folder}).drop("touched"))
 
 
+def mark_stale(wh, targets: list[tuple[str, str]]) -> None:
+    """Note that built indexes of collections whose rows have changed no longer cover all of them."""
+    indexes = wh.catalog("indexes")
+    held = {(r.db_name, r.coll_name) for r in indexes.where("state = 'ready'").select("db_name", "coll_name").collect()}
+    if names := sorted(held & set(targets)):
+        changed = F.struct("db_name", "coll_name").isin([F.struct(F.lit(d), F.lit(c)) for d, c in names])
+        wh.replace_catalog("indexes", indexes.withColumn(
+            "state", F.when(changed & (F.col("state") == "ready"), "stale").otherwise(F.col("state"))))
+
+
 def index_postings(wh, db: str, coll: str, kind: str) -> DataFrame | None:
     """Postings of a target collection's built indexes (``inverted_lists``, ``lookup`` or ``sparse``), None if not built."""
     mine = (F.col("db_name") == db) & (F.col("coll_name") == coll)

@@ -153,11 +153,16 @@ def copy_rows(ex: Export, wh: Warehouse, plan: DataFrame, ids: list[int],
               batch_size: int | None = None) -> dict[int, int]:
     """Append the rows of every planned collection in one write; returns rows read per collection.
 
-    The rows read are counted at the source, so a row lost on the way shows in the report.
+    The rows read are counted at the source, so a row lost on the way shows in the report.  Indexes
+    that were built before become ``stale`` if rows arrive.
     """
+    from vecferry.operators.indexes import mark_stale
+
     wh.append_rows(rows_for_targets(ex, wh, plan).drop("source_id"), batch_size)
     counts = ex.rows.where(F.col("coll_id").isin(ids)).groupBy("coll_id").agg(F.count(F.lit(1)).alias("n"))
-    return dict.fromkeys(ids, 0) | {r.coll_id: r.n for r in counts.collect()}
+    read = dict.fromkeys(ids, 0) | {r.coll_id: r.n for r in counts.collect()}
+    mark_stale(wh, [(p.t_db, p.t_coll) for p in plan.collect() if read[p.coll_id]])
+    return read
 
 
 def migrate(spark: SparkSession, root: str, wh: Warehouse, collections: str = "*", skip: str = "",

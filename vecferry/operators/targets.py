@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vecferry.functions.keys import collection_specs, key_text, qualified
 from vecferry.functions.rows import content
 from vecferry.operators.autoid import number_rows
-from vecferry.operators.indexes import build_indexes
+from vecferry.operators.indexes import build_indexes, mark_stale
 from vecferry.operators.migrate import (HELD_COLLECTIONS, MigrationRefused, copy_rows, create_definitions, migrate,
                                         open_target, shard_of)
 from vecferry.plans.checks import planned_targets
@@ -287,6 +287,7 @@ def resume(spark: SparkSession, ex: Export, wh: Warehouse, collections: str = "*
     for p in entries:
         b, a = int(before.get((p.t_db, p.t_coll), 0)), int(after.get((p.t_db, p.t_coll), 0))
         data.append((f"{p.db_name}.{p.coll_name}", int(source.get(p.coll_id, 0)), b, a - b, a))
+    mark_stale(wh, [(p.t_db, p.t_coll) for p, r in zip(entries, data) if r[3] and (p.t_db, p.t_coll) in existing])
     plan.unpersist()
     return spark.createDataFrame(
         data, "collection string, rows_source bigint, rows_before bigint, rows_copied bigint, rows_after bigint")
