@@ -142,10 +142,10 @@ def test_classifier_rejects_what_the_target_lacks(spark):
     rude = [(1000 + i, f"plain words about topic{i % 9} grumblefink{'s' * (i % 3)} {i}", 1, 1) for i in range(100)]  # made-up slur
     rows = spark.createDataFrame(clean + rude + [(5000, None, None, None), (5001, "", 1, 0)], "doc_id long, text string, quality int, toxic int")
     fit = rows.where("doc_id % 2 = 0")
-    ratios = importance.fit_log_ratios(importance.labelled_sample(rows.select("doc_id", "text"), fit.drop("text")))
+    ratios = importance.fit_log_ratios(importance.marked_texts(rows, importance.target_documents(fit)))
     kept = {r.doc_id: r.kept for r in importance.resample(rows, ratios).collect()}
     assert all(kept[i] for i in range(300)) and not any(kept[1000 + i] for i in range(100)) and kept[5000]
-    assert importance.resample(rows.limit(0), ratios).count() == 0 and importance.fit_log_ratios(rows.selectExpr("text", "true target")) == {}
+    assert importance.resample(rows.limit(0), ratios).count() == 0 and importance.fit_log_ratios(rows.selectExpr("text", "true target")).empty
 
 
 def test_classifier_rejects_repetition_of_ordinary_words(spark):
@@ -154,7 +154,7 @@ def test_classifier_rejects_repetition_of_ordinary_words(spark):
     stuck = [(1000 + i, " ".join([words[3 * i]] * 20 + [words[3 * i + 1]] * 20), 0, 0) for i in range(100)]  # made-up junk
     rows = spark.createDataFrame(clean + stuck, "doc_id long, text string, quality int, toxic int")
     fit = rows.where("doc_id % 2 = 0")
-    ratios = importance.fit_log_ratios(importance.labelled_sample(rows.select("doc_id", "text"), fit.drop("text")))
+    ratios = importance.fit_log_ratios(importance.marked_texts(rows, importance.target_documents(fit)))
     kept = {r.doc_id: r.kept for r in importance.resample(rows, ratios).collect()}
     assert all(kept[i] for i in range(400)) and not any(kept[1000 + i] for i in range(100))
 
