@@ -137,6 +137,20 @@ def test_items_that_repeat_a_phrase_are_covered_when_rearranged():
     assert [leak["coverage"] for leak in benchmark.leaks(text, 0.8)] == [1.0]
 
 
+def test_each_source_sets_its_own_quality_bounds(spark):
+    """The same text passes where many lines repeat as a rule, and fails where none do."""
+    def lines(i, repeats):
+        every = [f"{k} text {i} of words {k}" for k in range(10 - repeats)]
+        return "\n".join(x for k, line in enumerate(every) for x in ([line, every[0]] if 0 < k <= repeats else [line]))
+
+    rows = [(i, "en", "menus", lines(i, i % 5)) for i in range(600)] + [(1000 + i, "en", "books", lines(i, 0)) for i in range(600)]
+    odd = [(5000, "en", "menus", lines(7, 3)), (5001, "en", "books", lines(7, 3)), (5002, None, None, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, lang string, source string, text string")
+    judged = {r.doc_id: r for r in quality_rules.apply_rules(quality_rules.text_counts(docs)).collect()}
+    assert judged[5000].kept and judged[5001].failed_rules == ["dup_line_share"] and not judged[5002].kept
+    assert all(judged[i].kept for i in range(600)) and all(judged[1000 + i].kept for i in range(600))
+
+
 def test_classifier_rejects_what_the_target_lacks(spark):
     clean = [(i, f"plain words about topic{i % 9} and more plain words {i}", 1, 0) for i in range(300)]
     rude = [(1000 + i, f"plain words about topic{i % 9} grumblefink{'s' * (i % 3)} {i}", 1, 1) for i in range(100)]  # made-up slur

@@ -2,8 +2,8 @@
 
 Each language and source has its own habits, so a fixed cutoff on, say, symbols per word is too
 strict for one and too lax for another.  Quantile sketches of every measure are built per language
-and source in one pass and merged for groups too small to speak for themselves; a document is
-rejected when a measure lies far outside the middle half of its group.
+and source in one pass and merged per language and over all; a document is rejected when a measure lies
+far beyond the outer quantiles of its group.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from vecferry.llm.tables import stored, table
 SPACE = r"\x20\x09-\x0D"
 WINDOW = 8
 
-# Measures, with the distance from the middle half of a group that is tolerated in any case.
-TOLERANCE = {"symbols_per_word": 0.2, "dup_line_share": 0.4, "repeat_share": 0.3, "word_length": 2.5}
+# Measures, with a margin for rounding: a few symbols, lines or words in a short text.
+MARGIN = {"symbols_per_word": 0.05, "dup_line_share": 0.05, "repeat_share": 0.05, "word_length": 0.25}
 
 
 def repeated_words(windows: Column) -> Column:
@@ -69,32 +69,42 @@ def measures() -> dict[str, Column]:
             "word_length": F.col("word_chars") / words}
 
 
-def adaptive_thresholds(counts: DataFrame, min_rows: int = 100, spread: float = 4.0) -> DataFrame:
+def adaptive_thresholds(counts: DataFrame, prior_rows: int = 100, outer: float = 0.05, spread: float = 2.0) -> DataFrame:
     """``lang, source`` with ``low_`` and ``high_`` bounds for every measure.
 
-    A bound lies ``spread`` times the width of the middle half beyond it, and at least the measure's
-    tolerance.  A language and source with fewer than ``min_rows`` texts takes the bounds of its
-    language, and a language with fewer those of the whole corpus.
+    A bound lies ``spread`` times as far from the median as the quantile that leaves ``outer`` of the
+    texts beyond it, plus a margin for rounding.  The bounds of a language and source are averaged with
+    those of its language, which count as much as ``prior_rows`` texts, and these with the bounds of the
+    whole corpus; so the fewer texts a group has, the more it follows the others.
     """
     groups = counts.where("n_words > 0").select("lang", "source", *(x.alias(m) for m, x in measures().items()))
     sketches = stored(groups.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in TOLERANCE)), "quality-sketches")
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MARGIN)), "quality-sketches")
+
+    def bounds() -> Column:
+        found = [F.col("n").cast("double").alias("n")]
+        for m, margin in MARGIN.items():
+            low, middle, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (outer, 0.5, 1 - outer))
+            found += [(middle - spread * (middle - low) - margin).alias(f"low_{m}"),
+                      (middle + spread * (high - middle) + margin).alias(f"high_{m}")]
+        return F.struct(*found)
 
     def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in TOLERANCE))
-
-    by_lang = merged("lang").select(F.col("lang").alias("of"), F.struct("n", *TOLERANCE).alias("by_lang"))
-    overall = merged().select(F.struct("n", *TOLERANCE)).scalar()
-    own = sketches.select("lang", "source", F.struct("n", *TOLERANCE).alias("own"))
-    chosen = (own.join(by_lang, F.col("lang").eqNullSafe(F.col("of")))
-              .select("lang", "source", F.when(F.col("own.n") >= min_rows, F.col("own"))
-                      .when(F.col("by_lang.n") >= min_rows, F.col("by_lang")).otherwise(overall).alias("s")))
-    bounds = {}
-    for m, tolerance in TOLERANCE.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col("s")[m], F.lit(q)) for q in (0.25, 0.75))
-        margin = F.greatest(spread * (high - low), F.lit(tolerance))
-        bounds |= {f"low_{m}": low - margin, f"high_{m}": high + margin}
-    return chosen.select("lang", "source", *(x.alias(k) for k, x in bounds.items()))
+        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MARGIN))
+
+    by_lang = merged("lang").select(F.col("lang").alias("of"), bounds().alias("by_lang"))
+    overall = merged().select(bounds().alias("overall"))
+    own = sketches.select("lang", "source", bounds().alias("own"))
+    levels = own.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).withColumn("overall", overall.scalar())
+
+    def blend(name: str) -> Column:
+        value = F.col(f"overall.{name}")
+        for level in ("by_lang", "own"):
+            n = F.col(f"{level}.n")
+            value = (n * F.col(f"{level}.{name}") + prior_rows * value) / (n + prior_rows)
+        return value.alias(name)
+
+    return levels.select("lang", "source", *(blend(f"{side}_{m}") for m in MARGIN for side in ("low", "high")))
 
 
 def apply_rules(counts: DataFrame, **settings) -> DataFrame:
