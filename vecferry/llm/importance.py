@@ -7,7 +7,7 @@ documents.  Gumbel noise is added and the k highest documents are kept, which sa
 without replacement in proportion to their weights.
 
 An n-gram here is a word, the beginning of a word, so that inflected forms share evidence, the marks
-in and around a word, or a pair of neighbouring words.  One that makes up much of a text counts once more by how much, and so does
+around a word, or a pair of neighbouring words.  One that makes up much of a text counts once more by how much, and so does
 the share of pairs that repeat earlier ones, whichever they are.  A ratio counts only as far as it
 exceeds both its own sampling error and a factor that ordinary text varies by; without that,
 thousands of slightly uneven words outweigh a few telling ones in long documents.
@@ -15,7 +15,7 @@ thousands of slightly uneven words outweigh a few telling ones in long documents
 
 from __future__ import annotations
 
-import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -27,18 +27,17 @@ from pyspark.sql import functions as F
 
 from vecferry.llm.tables import stored, table
 
-EDGES = re.compile(r"^\W+|\W+$")
-LETTERS = re.compile(r"\w+")
+MARKS = string.punctuation + "\u00a1\u00bf\u00ab\u00bb\u2013\u2014\u2018\u2019\u201c\u201d\u201e\u2026"
 PREFIXES = (4, 5, 6)
 HALF = 1 << 21  # buckets for words and their beginnings, and as many again for pairs
 BLOCK = 1 << 16  # buckets whose counts travel together
 EVERY_TEXT = 2 * HALF  # bucket that counts the texts themselves
 BUCKETS = EVERY_TEXT + BLOCK
-HELD_CHARACTERS = 20_000_000  # of words that a task keeps the buckets of before it starts anew
+HELD_CHARACTERS = 60_000_000  # of words that a task keeps the buckets of before it starts anew
 
 
 class WordBuckets(dict):
-    """Word to row of ``buckets``, which holds the buckets of the word, its beginnings and its marks.
+    """Word to row of ``buckets``, which holds the buckets of the word, its beginnings and the marks around it.
 
     Case doesn't matter, and marks around a word count apart from it.
     """
@@ -51,9 +50,12 @@ class WordBuckets(dict):
         row = len(self)
         if row == len(self.buckets):
             self.buckets = np.concatenate([self.buckets, np.zeros_like(self.buckets)])
-        lower = (EDGES.sub("", word) or word).lower()
-        starts = [lower[:n] + "-" if len(lower) > n else lower for n in PREFIXES]
-        self.buckets[row] = [zlib.crc32(x.encode("utf-8", "replace")) % HALF for x in (lower, *starts, LETTERS.sub(" ", word))]
+        inner = word.strip(MARKS)
+        lower = (inner or word).lower()
+        whole = zlib.crc32(lower.encode("utf-8", "replace")) % HALF
+        starts = [zlib.crc32((lower[:n] + "-").encode("utf-8", "replace")) % HALF if len(lower) > n else whole for n in PREFIXES]
+        marks = zlib.crc32((word.replace(inner, " ") if inner else word).encode("utf-8", "replace")) % HALF
+        self.buckets[row] = (whole, *starts, marks)
         self.characters += len(word) + 50
         self[word] = row
         return row
@@ -73,9 +75,10 @@ def ngrams_in(text: str | None, known: WordBuckets) -> np.ndarray:
         known.clear()
         known.__init__()
     rows = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
-    words = known.buckets[rows, 0]
+    of_words = known.buckets[rows]
+    words = of_words[:, 0].copy()
     pairs = HALF + ((words[:-1] * 0x9E3779B1 ^ words[1:] * 0x85EBCA77) >> 13) % HALF
-    found = [known.buckets[rows].ravel(), pairs]
+    found = [of_words.ravel(), pairs]
     for grams in (words, pairs):
         values, counts = np.unique(grams, return_counts=True)
         often = (counts >= 4) & (counts * 16 >= len(grams))
