@@ -104,3 +104,64 @@ def test_verify_finds_a_moved_and_a_missing_posting(spark, small, tmp_path):
     spark.read.parquet(f"{good}/centroids").write.parquet(f"{bad}/centroids")
     found = {f"{r.coll_id}/{r.index_name}": r for r in ix.verify_vector_index(spark, small, bad).collect()}[key]
     assert (found.unplaced, found.misplaced, found.indexed_rows) == (1, 1, found.valid_rows - 1)
+
+
+def bits(vectors):
+    return np.unpackbits(np.array([np.frombuffer(bytes(v), dtype=np.uint8) for v in vectors]), axis=1).astype(np.int64)
+
+
+def bit_distances(x, c, metric):
+    common, either = x @ c.T, x.sum(axis=1)[:, None] + c.sum(axis=1)[None, :]
+    if metric == "HAMMING":
+        return (either - 2 * common).astype(float)
+    return np.where(either == common, 0.0, 1 - common / np.maximum(either - common, 1))
+
+
+def check_bit_clusters(lists, x, first, metric, nlist):
+    """The laws of a clustering of the vectors ``x``; ``first`` are the fixed centroids it must not cost more than."""
+    lists = sorted(lists, key=lambda r: r.list_id)
+    assert [r.list_id for r in lists] == list(range(min(nlist, len(np.unique(x, axis=0)))))
+    c = bits([r.centroid for r in lists])
+    away = bit_distances(x, c, metric)
+    best = np.argmin(np.round(away, 6), axis=1)
+    for i, r in enumerate(lists):
+        mine = x[best == i]
+        assert r.rows == len(mine) > 0
+        assert r.cost == pytest.approx(away[best == i, i].sum())
+        if metric == "HAMMING":
+            twice = 2 * mine.sum(axis=0)
+            assert ((twice == len(mine)) | (c[i] == (twice > len(mine)))).all()
+    assert sum(r.cost for r in lists) <= bit_distances(x, first, metric).min(axis=1).sum() + 1e-6
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_bit_vector_clusters_keep_their_laws(spark, request, scale, tmp_path):
+    root = request.getfixturevalue(scale)
+    got = ix.rebuild_binary_vector_index(spark, root, str(tmp_path / "index")).collect()
+    valid = ix.valid_binary(ix.Export(spark, root)).persist()
+    first = ix.lowest_keys(ix.current_valid(valid)).collect()
+    rows = valid.select("index_key", "coll_id", "metric", "nlist", "pk", "vec").collect()
+    assert rows
+    for key in {r.index_key for r in rows}:
+        mine = [r for r in rows if r.index_key == key]
+        check_bit_clusters([r for r in got if r.coll_id == mine[0].coll_id], bits([r.vec for r in mine]),
+                           bits([r.vec for r in first if r.index_key == key]), mine[0].metric, mine[0].nlist)
+    posted = spark.read.schema(ix.ASSIGNED).parquet(str(tmp_path / "index" / "postings"))
+    assert sorted((r.index_key, str(r.pk)) for r in posted.collect()) == sorted((r.index_key, str(r.pk)) for r in rows)
+    sizes = Counter((r.coll_id, r.list_id) for r in posted.collect())
+    assert sizes == {(r.coll_id, r.list_id): r.rows for r in got}
+
+
+@pytest.mark.parametrize("metric", ["HAMMING", "JACCARD"])
+def test_equal_lowest_keys_still_give_every_list_rows(spark, metric):
+    # The lowest keys all hold the same vector, so all lists but one start without rows.
+    vectors = [b"\x00\x00"] * 6 + [bytes([i, 255 - i]) for i in range(40)]
+    rows = [("a", 1, i, None, v, metric, 8, 16, "pk", 1, 1) for i, v in enumerate(vectors)]
+    rows += [("b", 2, i, None, b"\x07", metric, 5, 8, "pk", 1, 1) for i in range(3)]
+    valid = spark.createDataFrame(rows, "index_key string, coll_id bigint, pk bigint, pk_str string, vec binary, metric string, "
+                                  "nlist int, dim int, key_field string, updated_at int, batch_ts int")
+    found = ix.cluster_bits(spark, valid)
+    spread = [ix.T.Row(list_id=i, centroid=c.tobytes(), rows=n, cost=cost)
+              for i, (c, n, cost) in enumerate(zip(*found["a"][1:]))]
+    check_bit_clusters(spread, bits(vectors), bits(vectors[:8]), metric, 8)
+    assert found["b"][1].tolist() == [[7]] and found["b"][2].tolist() == [3]

@@ -51,19 +51,22 @@ def best_dense(x: np.ndarray, c: np.ndarray, metric: str, exact: bool = True) ->
     return np.argmax(s, axis=1)
 
 
-def best_binary(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
-    """Best centroid per packed bit vector under HAMMING or JACCARD distance."""
+def binary_distances(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
+    """HAMMING or JACCARD distance of every packed bit vector of ``x`` to every one of ``c``."""
     xb = np.unpackbits(x, axis=1).astype(np.float64)
     cb = np.unpackbits(c, axis=1).astype(np.float64)
     common = xb @ cb.T
     nx, nc = xb.sum(axis=1)[:, None], cb.sum(axis=1)[None, :]
     if metric == "HAMMING":
-        dist = nx + nc - 2 * common
-    else:
-        union = nx + nc - common
-        with np.errstate(invalid="ignore", divide="ignore"):
-            dist = np.where(union == 0, 0.0, 1.0 - common / union)
-    return np.argmin(np.round(dist, 6), axis=1)
+        return nx + nc - 2 * common
+    union = nx + nc - common
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return np.where(union == 0, 0.0, 1.0 - common / union)
+
+
+def best_binary(x: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
+    """Best centroid per packed bit vector under HAMMING or JACCARD distance."""
+    return np.argmin(np.round(binary_distances(x, c, metric), 6), axis=1)
 
 
 def assigner(centroids: dict, binary: bool = False):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vecferry.functions.keys import key_fields, key_text
-from vecferry.functions.nearest import assigner, best_dense
+from vecferry.functions.nearest import assigner, best_dense, binary_distances
 from vecferry.functions.vectors import all_finite, has_dim, is_zero, norm, scaled
 from vecferry.session import new_run_dir, run_together, spread
 from vecferry.sources import Export
@@ -150,17 +150,18 @@ def extend_vector_index(spark: SparkSession, root: str, since: str = "2025-05-01
     return result
 
 
-def binary_lists(spark: SparkSession, ex: Export) -> DataFrame:
-    """Postings of every BIN_IVF_FLAT index: each valid bit vector in the list of its nearest fixed centroid."""
-    valid = (ex.rows.join(ivf_specs(ex, ["BIN_IVF_FLAT"], "bvec"), "coll_id")
-             .where(F.col("bvec").isNotNull() & (F.octet_length("bvec") * 8 == F.col("dim")))
-             .withColumn("vec", F.col("bvec")))
-    return assign(spark, valid, collect_centroids(lowest_keys(current_valid(valid)), binary=True), binary=True)
+def valid_binary(ex: Export) -> DataFrame:
+    """Rows joined to their BIN_IVF_FLAT index with a bit vector of the declared length as ``vec``."""
+    return (ex.rows.join(ivf_specs(ex, ["BIN_IVF_FLAT"], "bvec"), "coll_id")
+            .where(F.col("bvec").isNotNull() & (F.octet_length("bvec") * 8 == F.col("dim")))
+            .withColumn("vec", F.col("bvec")))
 
 
 def assign_binary_lists(spark: SparkSession, root: str) -> DataFrame:
     """Every valid bit vector of each BIN_IVF_FLAT index assigned to the nearest fixed centroid."""
-    return binary_lists(spark, Export(spark, root)).select("coll_id", "pk", "list_id")
+    valid = valid_binary(Export(spark, root))
+    fixed = collect_centroids(lowest_keys(current_valid(valid)), binary=True)
+    return assign(spark, valid, fixed, binary=True).select("coll_id", "pk", "list_id")
 
 
 ASSIGN_IVF_LISTS_SQL = """
@@ -365,6 +366,120 @@ def verify_vector_index(spark: SparkSession, root: str, index: str | None = None
             for c in ["valid_rows", "indexed_rows", "unplaced", "misplaced", "lists"]])
 
 
+# -- clustering bit vectors --------------------------------------------------
+
+BIT_SUMS = T.StructType([
+    T.StructField("index_key", T.StringType()), T.StructField("list_id", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("cost", T.DoubleType()),
+    T.StructField("ones", T.ArrayType(T.LongType())), T.StructField("far", T.DoubleType()),
+    T.StructField("far_vec", T.BinaryType())])
+
+
+def _bit_sums(table):
+    """``mapInPandas`` function: per task and list the rows, their cost, the set bits at each place and the farthest vector."""
+    def run(batches):
+        import pandas as pd
+
+        acc: dict = {}
+        for pdf in batches:
+            for key, part in pdf.groupby("index_key", sort=False):
+                metric, c = table.value[key]
+                x = np.stack([np.frombuffer(v, dtype=np.uint8) for v in part["vec"]])
+                n = part["n"].to_numpy()
+                away = binary_distances(x, c, metric)
+                best = np.argmin(np.round(away, 6), axis=1)
+                away = away[np.arange(len(x)), best]
+                for i in np.unique(best):
+                    mine = best == i
+                    far = int(np.argmax(np.where(mine, away, -1.0)))
+                    held = acc.setdefault((key, int(i)), [0, 0.0, 0, (-1.0, b"")])
+                    held[0] += int(n[mine].sum())
+                    held[1] += float((away[mine] * n[mine]).sum())
+                    held[2] = held[2] + n[mine] @ np.unpackbits(x[mine], axis=1).astype(np.int64)
+                    held[3] = max(held[3], (float(away[far]), x[far].tobytes()))
+        yield pd.DataFrame([(*at, n, cost, ones.tolist(), *far) for at, (n, cost, ones, far) in acc.items()],
+                           columns=BIT_SUMS.names)
+    return run
+
+
+def cluster_bits(spark: SparkSession, valid: DataFrame) -> dict:
+    """``index_key -> (metric, centroids, rows per list, cost per list)`` for the rows of :func:`valid_binary`.
+
+    Starts from the vectors of the lowest keys.  In each pass over the distinct vectors, every centroid
+    takes the commoner value of each bit among its list's rows (its own where both are equally common),
+    and an empty list takes the farthest vector of another.  Either makes the clustering cheaper under
+    HAMMING, so it settles.  Under JACCARD a pass that does not help is undone, and the index is done.
+    An index gets ``nlist`` lists, or one for each distinct vector if there are fewer; none is empty.
+    """
+    starts = collect_centroids(lowest_keys(current_valid(valid)), binary=True)
+    points = spread(valid.groupBy("index_key", "vec").agg(F.count("*").alias("n"))).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = (points.groupBy("index_key").agg(F.count("*").alias("vectors"))
+             .join(valid.select("index_key", "metric", "nlist", "dim").distinct(), "index_key").collect())
+    table: dict = {}
+    for r in sizes:
+        k = min(r.nlist or 0, r.vectors)
+        if k > 0:
+            held = np.unique(starts[r.index_key][1], axis=0) if r.index_key in starts else np.empty((0, r.dim // 8), np.uint8)
+            table[r.index_key] = (r.metric, np.vstack([held, np.zeros((k - len(held), r.dim // 8), np.uint8)]))
+    done: dict = {}
+    best: dict = {}  # the cheapest state of each index so far: centroids, rows, cost, farthest vectors
+    while active := sorted(set(table) - set(done)):
+        shared = spark.sparkContext.broadcast({key: table[key] for key in active})
+        added = F.aggregate(F.collect_list("ones"), F.transform(F.first("ones"), lambda x: F.lit(0).cast("bigint")),
+                            lambda total, v: F.zip_with(total, v, lambda a, b: a + b))
+        lists = (points.where(F.col("index_key").isin(active)).mapInPandas(_bit_sums(shared), BIT_SUMS)
+                 .groupBy("index_key", "list_id")
+                 .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), added.alias("ones"),
+                      F.max(F.struct("far", "far_vec")).alias("far")).collect())
+        shared.unpersist()
+        for key in active:
+            metric, c = table[key]
+            mine = [r for r in lists if r.index_key == key]
+            rows, cost = np.zeros(len(c), dtype=np.int64), np.zeros(len(c))
+            bits = np.unpackbits(c, axis=1)
+            for r in mine:
+                rows[r.list_id], cost[r.list_id] = r.n, r.cost
+                twice = 2 * np.asarray(r.ones)
+                bits[r.list_id] = np.where(twice == r.n, bits[r.list_id], twice > r.n)
+            fresh = np.packbits(bits, axis=1)
+            far = sorted(((r.far.far, bytes(r.far.far_vec)) for r in mine if r.far.far > 0), reverse=True)
+            if key in best and cost.sum() >= best[key][2].sum() * (1 - 1e-12):
+                c, rows, cost, far = best[key]
+                fresh = c.copy()
+            best[key] = (c, rows, cost, far)
+            for i, (_, vector) in zip(np.flatnonzero(rows == 0), far):
+                fresh[i] = np.frombuffer(vector, dtype=np.uint8)
+            if np.array_equal(fresh, c):
+                done[key] = (metric, c, rows, cost)
+            table[key] = (metric, fresh)
+    points.unpersist()
+    return done
+
+
+def write_binary_lists(spark: SparkSession, ex: Export, centroids: str, postings: str) -> None:
+    """Cluster the bit vectors of every BIN_IVF_FLAT index; write its centroids, and each list's rows by their keys."""
+    valid = valid_binary(ex)
+    found = cluster_bits(spark, valid)
+    rows = [(key, i, c[i].tobytes(), int(n[i]), float(cost[i])) for key, (_, c, n, cost) in found.items() for i in range(len(c))]
+    spark.createDataFrame(rows, "index_key string, list_id int, centroid binary, rows bigint, cost double") \
+        .coalesce(1).write.mode("append").parquet(centroids)
+    lists = assign(spark, valid.where(F.col("nlist") > 0), {key: f[:2] for key, f in found.items()}, binary=True)
+    lists.hint("rebalance", "index_key", "list_id").write.mode("append").partitionBy("index_key", "list_id").parquet(postings)
+
+
+def rebuild_binary_vector_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cluster the bit vectors of each BIN_IVF_FLAT index into its declared lists; one row per list, read back.
+
+    Centroids are written to ``<out>/centroids``, the keys of each list's rows to ``<out>/postings``.
+    """
+    ex = Export(spark, root)
+    out = out or new_run_dir(spark, "binary-ivf")
+    write_binary_lists(spark, ex, f"{out}/centroids", f"{out}/postings")
+    names = ivf_specs(ex, ["BIN_IVF_FLAT"], "bvec").select("index_key", "coll_id", "index_name")
+    return (spark.read.parquet(f"{out}/centroids").join(names, "index_key")
+            .select("coll_id", "index_name", "list_id", "centroid", "rows", "cost"))
+
+
 # -- scalar and sparse ------------------------------------------------------
 
 def scalar_entries(ex: Export) -> DataFrame:
@@ -520,9 +635,9 @@ def build_indexes(spark: SparkSession, wh, targets: list[tuple[str, str]]) -> No
         rows = [(key, i, vector.tolist()) for key, (_, c) in table.items() for i, vector in enumerate(c)]
         spark.createDataFrame(rows, "index_key string, list_id int, centroid array<double>").coalesce(1) \
             .write.mode("append").parquet(f"{base}/centroids")
-        lists = assign(spark, valid, table)
-        lists = lists.unionByName(binary_lists(spark, view))
-        lists.hint("rebalance", "index_key", "list_id").write.mode("append").partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
+        assign(spark, valid, table).hint("rebalance", "index_key", "list_id").write.mode("append") \
+            .partitionBy("index_key", "list_id").parquet(f"{base}/inverted_lists")
+        write_binary_lists(spark, view, f"{base}/binary_centroids", f"{base}/inverted_lists")
 
     def lookup_tables() -> None:
         scalar_entries(view).repartitionByRange("coll_id", "index_name", "value_text", "value_num", "key") \
