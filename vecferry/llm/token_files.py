@@ -136,42 +136,61 @@ def worker_cache(name: str) -> dict:
 class WordEncoder:
     """Encodes texts word by word, each different word once.
 
-    Right for tokenizers that lower-case, drop white space, keep ASCII letters as they are and split
-    letters from marks, so that no token and no rule reaches from one such part into the next.
+    Right for byte-level tokenizers that lower-case, drop white space, compose accents and split letters
+    from marks, so that no token and no rule reaches from one such part into the next.
     """
 
     def __init__(self, tokenizer, held: dict[str, dict[str, bytes]]):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = tokenizer
+        # The same model for words whose other steps are known: they only lower the letters and spell out their bytes.
+        self.plain = Tokenizer(tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelled = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(128, 256)}
         # Words met lately, and those met before the table was last full: frequent ones move back up.
         self.held = held
         held.setdefault("known", {})
         held.setdefault("older", {})
 
+    def encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words made of lower-case letters up to U+00FF."""
+        found = self.plain.encode(" ".join(words).translate(self.spelled), add_special_tokens=False)
+        ids = np.array(found.ids, dtype=np.uint32).tobytes()
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words))) * 4
+        start = 0
+        for end in ends.tolist():
+            yield ids[start:end]
+            start = end
+
     def learn(self, words: set[str]) -> None:
         known, older = self.held["known"], self.held["older"]
-        split = {}
+        letters, mixed, joined = set(), set(), []
         for word in words:
-            if word in older:
-                known[word] = older[word]
+            if (ids := older.get(word)) is not None:
+                known[word] = ids
                 continue
             stem = word.rstrip(MARKS)
-            if stem.isalpha():
-                split[word] = (stem.lower() if stem.isascii() else stem, word[len(stem):])
-            else:
-                split[word] = (word, "")
-        mixed = []
-        for part in {part for parts in split.values() for part in parts if part and part not in known}:
-            if part in older:
-                known[part] = older[part]
-            elif part.isascii() and part.isalpha() and part.islower():
-                # The tokenizer's other steps leave such a word alone.
-                known[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+            if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
+                low, marks = stem.lower(), word[len(stem):]
+                if low not in known:
+                    letters.add(low)
+                if marks and marks not in known:
+                    mixed.add(marks)
+                if low != word:
+                    joined.append((word, low, marks))
             else:
-                mixed.append(part)
-        for part, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            known[part] = array("I", found.ids).tobytes()
-        for word, (stem, marks) in split.items():
-            known[word] = known[stem] + known[marks] if marks else known[stem]
+                mixed.add(word)
+        if letters:
+            letters = list(letters)
+            known.update(zip(letters, self.encode_letters(letters)))
+        if mixed:
+            mixed = list(mixed)
+            for part, found in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
+                known[part] = array("I", found.ids).tobytes()
+        for word, low, marks in joined:
+            known[word] = known[low] + known[marks] if marks else known[low]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.held["known"]) > HELD_WORDS:
@@ -179,8 +198,8 @@ class WordEncoder:
         known = self.held["known"]
         known[""] = b""
         texts = [text.replace("\n", " ").split(" ") for text in texts]
-        self.learn({w for words in texts for w in words if w not in known})
-        return [np.frombuffer(b"".join([known[w] for w in words]), dtype=np.uint32) for words in texts]
+        self.learn(set().union(*texts).difference(known))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.uint32) for words in texts]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, word_wise: bool = False,
