@@ -179,6 +179,15 @@ def test_kth_largest_is_exact_with_ties(spark):
     assert [importance.kth_largest(df, "v", k) for k in (1, 2, 777, 2000)] == [values[k - 1] for k in (1, 2, 777, 2000)]
 
 
+def test_passages_are_lines_paragraphs_and_the_whole():
+    text = "\n a\nb\n  \nc\n\n\nd\n"
+    assert sorted(text[i:j] for i, j in licenses.passages(text)) == sorted([" a", "b", " a\nb", "c", "c", "d", "d", text])
+    assert list(licenses.passages("")) == list(licenses.passages(" \n" * 5)) == []
+    assert len(list(licenses.passages("a\n" + " " * 1_000_000 + "\nb"))) == 5
+    title = "Apache License\n    Version 2.0, January 2004\n http://www.apache.org/licenses/\n\nTERMS AND CONDITIONS\n"
+    assert [f["license"] for f in licenses.LicenseIndex(licenses.TEMPLATES, 0.8).scan(title)] == ["Apache-2.0"]
+
+
 def test_license_index_agrees_with_comparing_every_template(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     texts = [f"some words\n{notice}\nmore", notice.upper(), "a license to drive under version two", None, "",

@@ -35,7 +35,7 @@ BSD_CLAUSES = (BSD_START + " 1. Redistributions of source code must retain the a
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License."],
+                   "compliance with the License.", "Apache License Version 2.0, January 2004"],
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
@@ -54,7 +54,8 @@ TEMPLATES = {
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
                      BSD_CLAUSES + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
                      "endorse or promote products derived from this software without specific prior written permission."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
@@ -62,7 +63,8 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["Released under CC0 1.0 Universal.",
-                "This work has been dedicated to the public domain under CC0 1.0 Universal."],
+                "This work has been dedicated to the public domain under CC0 1.0 Universal.",
+                "Creative Commons Legal Code CC0 1.0 Universal"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
@@ -81,6 +83,23 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * (a & b).total() / total if total else 0.0
 
 
+def passages(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the lines, the paragraphs and the whole of a text; blank lines part paragraphs."""
+    start = end = 0
+    for line in re.finditer(r"[^\n]+", text):
+        if line[0].isspace():
+            continue
+        yield line.span()
+        if text[end:line.start()] != "\n":
+            if end:
+                yield start, end
+            start = line.start()
+        end = line.end()
+    if end:
+        yield start, end
+        yield 0, len(text)
+
+
 class LicenseIndex:
     """Templates by number of bigrams, and the words by which a passage can be recognised as hopeless."""
 
@@ -146,10 +165,10 @@ class LicenseIndex:
         if not self.sign.search(text.lower()):
             return []
         hits = list(self.windows(text))
-        for pattern in (r"[^\n]+", r"(?:[^\n]*\S[^\n]*(?:\n|$))+", r"(?s).+"):
-            for match in re.finditer(pattern, text):
-                if self.sign.search(match[0].lower()) and (hit := self.best(match[0])):
-                    hits.append((*hit, *match.span()))
+        for start, end in passages(text):
+            passage = text[start:end]
+            if self.sign.search(passage.lower()) and (hit := self.best(passage)):
+                hits.append((*hit, start, end))
         found: list[dict] = []
         for name, score, start, end in sorted(hits, key=lambda h: (-h[1] * len(WORD.findall(text[h[2]:h[3]])), -h[1], h[0], h[2])):
             if all(end <= f["start"] or f["start"] + f["length"] <= start for f in found):

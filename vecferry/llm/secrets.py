@@ -1,6 +1,7 @@
 """Secret scans: strings that look like keys or tokens, with false positives removed by a random forest.
 
-A pattern finds every string that could be a secret.  Most are not: hashes, numbers, parts of paths.
+Patterns find every string that could be a secret: long runs of key characters, and whatever is assigned
+to a name like ``password``.  Most are not: hashes, numbers, parts of paths.
 The forest is trained on labelled findings and judges a candidate by its length, by how its
 characters follow each other, by how much of it is made of dictionary words, by the path it was found
 under and by the words next to it.
@@ -16,24 +17,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = r"[A-Za-z0-9_+/=.~-]{16,}"
+# A name that announces a secret, up to the start of its value.
+ASSIGNED = r"""(?i)(token|key|secret|passw(or)?d|pwd)s?["']? *[=:] *["']?$"""
 NUMERIC = ["length", "class_changes", "digit_share", "pair_surprise", "word_cover", "slashes"]
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """``doc_id, path, candidate, before, after`` for every run of 16 or more key characters with a digit.
+    """``doc_id, path, candidate, before, after`` for every string that could be a secret.
 
-    ``before`` holds the three words in front of the one with the candidate and what precedes it there;
-    ``after`` the next word.  Null texts have no candidates; a string found twice is listed twice.
+    These are the runs of 16 or more key characters with a digit or an inner capital, and every value of
+    four or more characters that is assigned to a name like ``API_KEY`` or ``"password"``.  A name and its
+    ``=`` or ``:`` never belong to the candidate.  ``before`` holds the three words in front of the one with
+    the candidate and what precedes it there; ``after`` the next word.  Null texts have no candidates; a
+    string found twice is listed twice.
     """
-    words = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.split(F.coalesce("text", F.lit("")), r"\s+").alias("words"))
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: (F.length(F.col("words")[i]) >= 16)
-                  & F.col("words")[i].rlike(CANDIDATE))
+    # A sign between a name and its value becomes a word of its own.
+    apart = F.regexp_replace(F.coalesce("text", F.lit("")), r"""(?<=[A-Za-z0-9_]["']?)([=:])(?=["']?[^\s=:/"'])""", " $1 ")
+    words = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.split(apart, r"\s+").alias("words"))
+
+    def before(i: Column) -> Column:
+        return F.array_join(F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " ")
+
+    def could_be(i: Column) -> Column:
+        word = F.col("words")[i]
+        assigned = (i > 0) & F.col("words")[F.greatest(i - 1, F.lit(0))].rlike("[=:]$") & before(i).rlike(ASSIGNED)
+        return ((F.length(word) >= 16) & word.rlike(CANDIDATE)) | ((F.length(word) >= 4) & assigned)
+
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), could_be)
     found = words.select("doc_id", "path", F.explode(F.transform(at, lambda i: F.struct(
-        F.col("words")[i].alias("word"), F.array_join(F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " ").alias("before"),
-        F.get("words", i + 1).alias("after")))).alias("f"))
-    parts = found.select("doc_id", "path", "f.*").select("*", F.explode(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})"))).alias("candidate"))
+        F.col("words")[i].alias("word"), before(i).alias("before"), F.get("words", i + 1).alias("after")))).alias("f"))
+    value = F.regexp_extract("word", r"""^["']?([^\s"',;]{4,})""", 1)
+    parts = found.select("doc_id", "path", "f.*").withColumn("assigned", F.col("before").rlike(ASSIGNED)).select("*", F.explode(
+        F.when(F.col("assigned"), F.array(value)).otherwise(F.regexp_extract_all("word", F.lit(f"({CANDIDATE})")))).alias("candidate"))
     lead = F.call_function("substring_index", F.col("word"), F.col("candidate"), F.lit(1))
-    return parts.where(F.col("candidate").rlike("[0-9]")).select(
+    return parts.where((F.col("assigned") & (F.col("candidate") != "")) | F.col("candidate").rlike("[0-9]|.[A-Z]")).select(
         "doc_id", "path", "candidate", F.concat_ws(" ", "before", lead).alias("before"), "after")
 
 
