@@ -90,7 +90,7 @@ def passages(text: str) -> Iterator[tuple[int, int]]:
         if line[0].isspace():
             continue
         yield line.span()
-        if text[end:line.start()] != "\n":
+        if not end or text[end:line.start()] != "\n":
             if end:
                 yield start, end
             start = line.start()
