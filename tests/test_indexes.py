@@ -165,3 +165,26 @@ def test_equal_lowest_keys_still_give_every_list_rows(spark, metric):
               for i, (c, n, cost) in enumerate(zip(*found["a"][1:]))]
     check_bit_clusters(spread, bits(vectors), bits(vectors[:8]), metric, 8)
     assert found["b"][1].tolist() == [[7]] and found["b"][2].tolist() == [3]
+
+
+@pytest.mark.parametrize("metric", ["L2", "IP"])
+def test_fast_assignment_equals_the_exact_one_near_ties(metric):
+    from vecferry.functions.nearest import best_dense, best_lists
+    rng = np.random.default_rng(1)
+    c = rng.normal(size=(40, 12)).astype(np.float32).astype(np.float64)
+    c[20:] = c[:20] + rng.choice([0, 1e-7, 1e-5], size=(20, 1))
+    x = np.vstack([rng.normal(size=(3000, 12)), c, (c[:-1] + c[1:]) / 2, np.full((1, 12), 1e30)]).astype(np.float32)
+    assert (best_lists(x, c, metric) == best_dense(x.astype(np.float64), c, metric)).all()
+
+
+def test_centroids_pass_over_all_vectors_after_settling_on_a_few(spark, monkeypatch):
+    """Made-up vectors; one in eight is drawn for the start, the last passes must still see every row."""
+    monkeypatch.setattr(ix, "SAMPLE_VECTORS", 500)
+    x = np.random.default_rng(2).normal(size=(4000, 6)).astype(np.float32)
+    n = np.arange(4000) % 3 + 1
+    points = spark.createDataFrame([("a", v.tolist(), int(i)) for v, i in zip(x, n)], "index_key string, vec array<float>, n bigint")
+    metric, c = ix.train_centroids(spark, points, {"a": ("L2", x[:16].astype(np.float64))})["a"]
+    at = ((x[:, None] - c[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert len(c) == 16
+    for i in range(16):
+        assert np.allclose(c[i], np.average(x[at == i], axis=0, weights=n[at == i]), atol=1e-5)
