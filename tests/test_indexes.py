@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +189,13 @@ def test_centroids_pass_over_all_vectors_after_settling_on_a_few(spark, monkeypa
     assert len(c) == 16
     for i in range(16):
         assert np.allclose(c[i], np.average(x[at == i], axis=0, weights=n[at == i]), atol=1e-5)
+
+
+def test_centroids_of_a_middling_index_need_few_passes_over_all_vectors(spark, caplog):
+    x = np.random.default_rng(3).normal(size=(40_000, 2)).astype(np.float32)
+    points = spark.createDataFrame(pd.DataFrame({"index_key": "a", "vec": x.tolist(), "n": 1})).selectExpr(
+        "index_key", "cast(vec as array<float>) as vec", "n")
+    with caplog.at_level("INFO", logger=ix.__name__):
+        _, centroids = ix.train_centroids(spark, points, {"a": ("L2", x[:12].astype(np.float64))})["a"]
+    assert len(centroids) == 12
+    assert sum("k-means step" in r.getMessage() for r in caplog.records) <= 2
