@@ -72,3 +72,20 @@ def test_jobs_work_on_one_target_after_each_other(spark, small):
     again = sync.mirror_sync(spark, small, target=wh).collect()
     assert all((r.inserted, r.updated, r.deleted) == (0, 0, 0) for r in again)
     assert others == 0 or wh.rows().where("db_name = 'default'").count() > 0
+
+
+def test_rows_lacking_are_found_in_one_shuffle(spark):
+    """Copies are counted against the target's, and no row is moved a second time to look them up there."""
+    columns = ("t_db string, t_coll string, declared array<string>, auto_id boolean, pk long, pk_str string, vec array<float>, "
+               "sparse map<long, float>, bvec binary, title string, category string, price double, tags array<string>, "
+               "meta string, dyn string, part_name string, updated_at timestamp_ntz")
+
+    def rows(*held):
+        return spark.createDataFrame([("d", "c", ["pk", "price", "sparse"], False, pk, None, None, {2: 1.0, 1: 2.0}, None, None, None, price,
+                                       None, None, "x", "p", None) for pk, price in held], columns)
+
+    nan = float("nan")
+    missing = t.lacking(rows((1, nan), (1, nan), (1, nan), (2, 0.5), (3, 0.5), (None, None)), rows((1, nan), (2, 0.5), (2, 0.5), (3, 0.6)))
+    assert sorted((r.pk or 0, str(r.price), r.sparse[1], r.dyn) for r in missing.collect()) == [
+        (0, "None", 2.0, "x"), (1, "nan", 2.0, "x"), (1, "nan", 2.0, "x"), (3, "0.5", 2.0, "x")]
+    assert missing._jdf.queryExecution().sparkPlan().toString().count("Join") == 0

@@ -23,7 +23,7 @@ from pyspark.sql.types import MapType
 BUCKETS = 4096
 
 
-def _row_hash(rows: DataFrame, seed: int) -> Column:
+def row_hash(rows: DataFrame, seed: int) -> Column:
     """64-bit hash of all values of a row; maps by their sorted entries."""
     values = [F.sort_array(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name)
               for f in rows.schema.fields]
@@ -36,7 +36,7 @@ def number_rows(rows: DataFrame, floors: DataFrame, out: str = "new_pk",
 
     ``floors`` holds ``<group>, floor`` for every group present in ``rows``.
     """
-    hashed = (rows.withColumns({"__order": _row_hash(rows, 1), "__bucket": F.pmod(_row_hash(rows, 2), F.lit(BUCKETS))}))
+    hashed = (rows.withColumns({"__order": row_hash(rows, 1), "__bucket": F.pmod(row_hash(rows, 2), F.lit(BUCKETS))}))
     before = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (hashed.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
                .withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vecferry.functions.keys import collection_specs, key_text, qualified
 from vecferry.functions.rows import content
-from vecferry.operators.autoid import number_rows
+from vecferry.operators.autoid import number_rows, row_hash
 from vecferry.operators.indexes import build_indexes, mark_stale
 from vecferry.operators.migrate import (HELD_COLLECTIONS, MigrationRefused, copy_rows, create_definitions, migrate,
                                         open_target, shard_of)
@@ -249,8 +249,23 @@ def resume_migration(spark: SparkSession, root: str, collections: str = "*", ski
     return resume(spark, ex, wh, collections, skip)
 
 
-def resume(spark: SparkSession, ex: Export, wh: Warehouse, collections: str = "*", skip: str = "") -> DataFrame:
-    """:func:`resume_migration` against a given warehouse."""
+def lacking(source: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows of ``source`` that ``held`` lacks: ``max(0, s - t)`` where equal content occurs ``s`` and ``t`` times.
+
+    Both sides hold ``t_db, t_coll`` and what :func:`content` reads.  They are grouped together, so every
+    row moves once, and copies are counted before they do.
+    """
+    target, c = ["t_db", "t_coll"], content().alias("c")
+    # The same one of several copies is taken whenever the rows are read, as their numbering needs.
+    both = source.select(*target, c, F.lit(1).alias("n"), F.struct(*source.columns).alias("r"), row_hash(source, 3).alias("place")).unionByName(
+        held.select(*target, c, F.lit(-1).alias("n")), allowMissingColumns=True)
+    missing = both.groupBy(*target, "c").agg(F.sum("n").alias("missing"), F.min_by("r", "place").alias("r")).where("missing > 0")
+    return missing.select("r.*", F.explode(F.sequence(F.lit(1), F.col("missing"))).alias("_")).drop("_")
+
+
+def resume(spark: SparkSession, ex: Export, wh: Warehouse, collections: str = "*", skip: str = "",
+           index: bool = True) -> DataFrame:
+    """:func:`resume_migration` against a given warehouse; without ``index``, new indexes stay ``pending``."""
     plan = planned_targets(spark, ex, collections, skip, None).cache()
     entries = plan.collect()
     existing = {(r.db_name, r.coll_name) for r in wh.catalog("collections").collect()}
@@ -259,27 +274,34 @@ def resume(spark: SparkSession, ex: Export, wh: Warehouse, collections: str = "*
         create_definitions(ex, wh, fresh, None, "pending")
     before = {(r.db_name, r.coll_name): r.rows for r in wh.counts().collect()}
     specs = collection_specs(ex.colls, ex.fields).select("coll_id", "auto_id", "declared", "num_shards", "key_field")
-    meta = plan.select("coll_id", "t_db", "t_coll").join(specs, "coll_id")
-    src = ex.rows.join(meta, "coll_id").withColumn("c", content())
-    have = (wh.rows().withColumnRenamed("db_name", "t_db").withColumnRenamed("coll_name", "t_coll")
-            .join(meta, ["t_db", "t_coll"]).withColumn("c", content())
-            .groupBy("t_db", "t_coll", "c").agg(F.count(F.lit(1)).alias("t")))
-    need = (src.groupBy("t_db", "t_coll", "c").agg(F.count(F.lit(1)).alias("s"),
-                                                   F.first(F.struct(*ROW_VALUE_COLUMNS, "part_name", "coll_id",
-                                                                    "auto_id", "num_shards", "key_field")).alias("r"))
-            .join(have, ["t_db", "t_coll", "c"], "left")
-            .withColumn("missing", F.col("s") - F.coalesce("t", F.lit(0)))
-            .where(F.col("missing") > 0))
-    copies = need.select("t_db", "t_coll", "r.*", F.explode(F.sequence(F.lit(1), F.col("missing"))).alias("_"))
-    tops = wh.rows().groupBy(F.col("db_name").alias("t_db"), F.col("coll_name").alias("t_coll")).agg(
-        F.max("pk").alias("top"))
+    chosen = plan.select("coll_id", "t_db", "t_coll").join(specs, "coll_id")
+    known = chosen.collect()
+    # One row for each selected collection, held by the driver anyway: small enough to send to every task.
+    meta = F.broadcast(spark.createDataFrame(known, chosen.schema))
+    stored = wh.rows().withColumnsRenamed({"db_name": "t_db", "coll_name": "t_coll"})
+
+    def missing(auto_id: bool) -> DataFrame:
+        """Rows to copy; only collections that the target holds rows of are compared with it."""
+        mine = [r for r in known if r.auto_id == auto_id]
+        begun = [r for r in mine if before.get((r.t_db, r.t_coll))]
+        rows = ex.rows.select("coll_id", *ROW_VALUE_COLUMNS, "part_name").join(meta, "coll_id")
+        whole = rows.where(F.col("coll_id").isin([r.coll_id for r in mine if r not in begun]))
+        if not begun:
+            return whole
+        ids = [r.coll_id for r in begun]
+        names = F.concat_ws(".", "t_db", "t_coll").isin([f"{r.t_db}.{r.t_coll}" for r in begun])
+        held = stored.where(names).join(meta.where(F.col("coll_id").isin(ids)), ["t_db", "t_coll"])
+        return whole.unionByName(lacking(rows.where(F.col("coll_id").isin(ids)), held))
+
+    tops = stored.groupBy("t_db", "t_coll").agg(F.max("pk").alias("top"))
     floors = (meta.where(F.col("auto_id")).join(tops, ["t_db", "t_coll"], "left")
               .select("coll_id", F.coalesce("top", F.lit(0)).cast("bigint").alias("floor")))
-    renumbered = number_rows(copies.where(F.col("auto_id")), floors).withColumn("pk", F.col("new_pk")).drop("new_pk")
-    rows = copies.where(~F.col("auto_id")).unionByName(renumbered)
+    renumbered = number_rows(missing(True), floors).withColumn("pk", F.col("new_pk")).drop("new_pk")
+    rows = missing(False).unionByName(renumbered)
     wh.append_rows(rows.select(*ROW_VALUE_COLUMNS, F.col("t_db").alias("db_name"), F.col("t_coll").alias("coll_name"),
                                "part_name", shard_of(key_text(), F.col("num_shards")).alias("shard")))
-    build_indexes(spark, wh, [(p.t_db, p.t_coll) for p in entries if (p.t_db, p.t_coll) not in existing])
+    if index:
+        build_indexes(spark, wh, [(p.t_db, p.t_coll) for p in entries if (p.t_db, p.t_coll) not in existing])
     after = {(r.db_name, r.coll_name): r.rows for r in wh.counts().collect()}
     source = {r.coll_id: r.n for r in ex.rows.join(plan.select("coll_id"), "coll_id", "left_semi")
               .groupBy("coll_id").agg(F.count(F.lit(1)).alias("n")).collect()}
