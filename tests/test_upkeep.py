@@ -2,6 +2,7 @@ import pytest
 
 from tests.oracle import assert_matches
 from vecferry.operators import migrate as m
+from vecferry.operators import targets
 from vecferry.operators import upkeep as u
 from vecferry.operators.indexes import index_postings
 from vecferry.session import new_run_dir
@@ -81,3 +82,12 @@ def test_rows_appended_after_a_replacement_count(spark, small):
     assert wh.rows().where("coll_name = 'product_vecs'").count() == 10
     wh.replace_collections(names, mine.limit(0))
     assert wh.rows().where("coll_name = 'product_vecs'").count() == 0
+
+
+def test_indexes_are_built_in_one_go_before_loading(spark, small, monkeypatch):
+    built, build = [], u.build_indexes
+    for module in (u, targets):
+        monkeypatch.setattr(module, "build_indexes", lambda s, wh, names: built.append(names) or build(s, wh, names))
+    name = "imagery.photo_embeds,default.quickstart"
+    assert [r.status for r in u.migrate_and_load(spark, small, name).collect()]
+    assert [sorted(names) for names in built] == [[("default", "quickstart"), ("imagery", "photo_embeds")]]

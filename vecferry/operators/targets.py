@@ -122,13 +122,13 @@ def load_collections(spark: SparkSession, root: str, collections: str = EXISTING
     wh = open_target(ex, target)
     entries = planned_targets(spark, ex, collections, skip, target_db).collect()
     states = {(r.db_name, r.coll_name): r.load_state for r in wh.catalog("collections").collect()}
-    out, missing = [], None
+    out, missing, stored = [], None, wh.rows()
     for p in entries:
         name = (p.t_db, p.t_coll)
         if name not in states:
             missing = f"{p.t_db}.{p.t_coll}"
             break
-        rows = wh.rows().where((F.col("db_name") == p.t_db) & (F.col("coll_name") == p.t_coll))
+        rows = stored.where((F.col("db_name") == p.t_db) & (F.col("coll_name") == p.t_coll))
         if states[name] == "Loaded":
             status, n = "already_loaded", rows.count()
         else:

@@ -102,7 +102,7 @@ def migrate_and_load(spark: SparkSession, root: str, collections: str = "*", ski
     ex = Export(spark, root)
     wh = open_target(ex, target)
     held = {f"{r.db_name}.{r.coll_name}" for r in wh.catalog("collections").collect()}
-    copied = {r.collection: r for r in resume(spark, ex, wh, collections, skip).collect()}
+    copied = {r.collection: r for r in resume(spark, ex, wh, collections, skip, index=False).collect()}
     plan = planned_targets(spark, ex, collections, skip)
     complete_definitions(ex, wh, plan)
     for r in alias_map(spark, root).where("clash").join(plan, NAMES, "left_semi").collect():
